@@ -58,6 +58,7 @@ def _month_rows(
     item_col: str,
     from_first_month: bool,
     quiet_value: Column,
+    bounds: tuple[Column, Column] | None = None,
 ) -> DataFrame:
     """One row per calendar month and non-NULL item: (item, date_month, count_monthly).
 
@@ -69,7 +70,7 @@ def _month_rows(
     pass over the facts: the expansion runs on the monthly aggregate, which is
     already partitioned by item for the running-total window that follows.
     """
-    lo_sub, hi_sub = _bounds(facts, time_col)
+    lo_sub, hi_sub = bounds if bounds is not None else _bounds(facts, time_col)
     w = Window.partitionBy(item_col).orderBy("date_month")
     counts = counts.withColumns(
         {
@@ -152,6 +153,22 @@ def cumulative_stars(
     return out.select("date_month", item_col, "sum_cume").orderBy("date_month", item_col)
 
 
+def cumulative_from_monthly(monthly_all: DataFrame, item_col: str = "starred_repo") -> DataFrame:
+    """Dense running totals from a maintained (date_month, item, count_monthly) table.
+
+    ``monthly_all`` keeps the NULL-item group, whose months still extend the
+    calendar. Same result as ``cumulative_stars(facts, fill="all")``.
+    """
+    b = monthly_all.select(F.struct(F.min("date_month").alias("lo"), F.max("date_month").alias("hi"))).scalar()
+    counts = monthly_all.where(F.col(item_col).isNotNull())
+    rows = _month_rows(
+        monthly_all, counts, "date_month", item_col, from_first_month=False, quiet_value=F.lit(0),
+        bounds=(b.getField("lo"), b.getField("hi")),
+    )
+    out = _running_total(rows, item_col, "count_monthly", "sum_cume")
+    return out.select("date_month", item_col, "sum_cume").orderBy("date_month", item_col)
+
+
 def time_bounds(facts: DataFrame, time_col: str = "starred_at") -> DataFrame:
     """One row: month floor of the earliest event and month ceiling of the latest, in epoch ms."""
     b = facts.agg(F.min(time_col).alias("lo"), F.max(time_col).alias("hi"))
