@@ -4,7 +4,8 @@ Pages arrive in any order. Whether a page's elements count depends on the
 listing's stop page, which may arrive later, so a listing's events are not
 final until all its pages are in. Each micro-batch therefore:
 
-1. commits its raw pages (partitioned by crawl_id) to a page log;
+1. commits its raw pages, sorted by listing, to a page log (the crawl_id
+   filter on later reads skips row groups by their min/max statistics);
 2. recomputes the events of every listing it touched from all committed
    pages of those listings (copies of a page counted once), with the same
    operator as batch ingestion;
@@ -76,7 +77,7 @@ def run_resumable_page_ingestion(
     event_log = BatchLog(spark, f"{out_path}/events")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        page_log.write(batch, batch_id, lambda df, path: df.write.partitionBy("crawl_id").parquet(path))
+        page_log.write(batch.sortWithinPartitions("crawl_id", "owner", "repo", "page"), batch_id)
         keys = batch.select(*LISTING).distinct()
         crawls = [r[0] for r in batch.select("crawl_id").distinct().collect()]
         if not crawls:
