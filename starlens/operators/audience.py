@@ -262,11 +262,24 @@ def cumulative_distinct(
 
 
 def approx_monthly_audience(
-    facts: DataFrame, rsd: float = 0.01, actor_col: str = "login", item_col: str = "starred_repo", time_col: str = "starred_at"
+    facts: DataFrame, lg_k: int = DEFAULT_LG_K, actor_col: str = "login", item_col: str = "starred_repo", time_col: str = "starred_at"
 ) -> DataFrame:
-    """Estimated distinct users per (month, item) with HyperLogLog++ (relative sd ``rsd``)."""
-    return facts.groupBy(month_start(time_col).alias("date_month"), F.col(item_col)).agg(
-        F.approx_count_distinct(_audience_login(actor_col), rsd).cast("bigint").alias("stargazers_estimate")
+    """Estimated distinct users per (month, non-NULL item) from theta sketches of ``2**lg_k`` entries.
+
+    A theta sketch keeps every hash until it holds ``2**lg_k`` of them, so
+    groups up to that size are counted exactly and larger ones with a relative
+    standard error near ``2**(-lg_k/2)``; each group's state stays bounded and
+    merges map-side.
+    """
+    return (
+        facts.where(F.col(item_col).isNotNull())
+        .groupBy(month_start(time_col).alias("date_month"), F.col(item_col))
+        .agg(F.theta_sketch_agg(_audience_login(actor_col), lg_k).alias("sketch"))
+        .select(
+            "date_month",
+            item_col,
+            F.coalesce(F.theta_sketch_estimate("sketch"), F.lit(0)).cast("bigint").alias("stargazers_estimate"),
+        )
     )
 
 

@@ -200,7 +200,7 @@ FROM cal JOIN starts ON cal.date_month >= starts.first_m
 
 
 def approx_distinct_stargazers_monthly(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated distinct stargazers per repository per month (HyperLogLog++, 1% sd)."""
+    """Estimated distinct stargazers per repository per month (theta sketches, exact up to 16,384 logins)."""
     return a.approx_monthly_audience(star_facts(spark, folder))
 
 
