@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from starlens.functions import drop_line_feeds, seconds_between
 from starlens.operators import audience as a
 from starlens.operators import events as ev
+from starlens.schemas import USER_FIELD_NAMES
 from starlens.sources import profiles as pr
 from starlens.sources.sinks import write_contacts_csv, write_jsonl, write_table
 from starlens.sources.tables import profile_responses, read_events_jsonl, star_events, star_facts, watchlist
@@ -104,9 +105,22 @@ FROM star_events
 
 
 def profile_interests(spark: SparkSession, folder: str) -> DataFrame:
-    """Wide unnest of enriched events: 32 ``user.*`` columns, ``user``, repository, other repository."""
+    """Wide unnest of star events: one row per other starred repository.
+
+    Columns: starred_at, the 32 profile fields as ``user.<field>``, the whole
+    ``user`` struct, starred_repo and other_repo. A narrow explode followed by
+    projections, so it stays one map-only stage over the event table.
+    """
     flat = ev.profile_interests(star_events(spark, folder))
-    return flat.select("starred_at", *[c for c in flat.columns if c.startswith("user.")], "starred_repo", "other_repo")
+    user_cols = [F.col(f"`{c}`") for c in flat.columns if c.startswith("user.")]
+    return flat.select("starred_at", *user_cols, "user", "starred_repo", "other_repo")
+
+
+PROFILE_INTERESTS_SQL = (
+    "SELECT starred_at, "
+    + ", ".join(f'"user".{f} AS "user.{f}"' for f in USER_FIELD_NAMES)
+    + ', "user", starred_repo, unnest(other_starred_repos) AS other_repo FROM star_events'
+)
 
 
 def load_star_facts(spark: SparkSession, folder: str) -> DataFrame:

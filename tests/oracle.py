@@ -32,6 +32,8 @@ def _norm(v):
         if math.isnan(v):
             return ("f", "nan")
         return ("f", round(v, 9))
+    if isinstance(v, dict):
+        return ("l", tuple(_norm(x) for x in v.values()))
     if isinstance(v, (list, tuple)):
         return ("l", tuple(_norm(x) for x in v))
     if v is None:
