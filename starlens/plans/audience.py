@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlens.operators import audience as a
-from starlens.sources.tables import star_events, star_facts, watchlist
+from starlens.sources.sinks import write_jsonl
+from starlens.sources.tables import read_events_jsonl, star_events, star_facts, watchlist
 
 DEFAULT_REPO_A = "OrcaStream/orca"
 DEFAULT_REPO_B = "cobalt-stream/cobalt"
@@ -251,3 +252,10 @@ SELECT other_repo, CAST(count(*) AS BIGINT) AS count_estimate
 FROM (SELECT unnest(other_starred_repos) AS other_repo FROM star_events)
 WHERE other_repo IS NOT NULL GROUP BY 1 ORDER BY 2 DESC, 1 ASC LIMIT 20
 """
+
+
+def run_user_cohorts(spark: SparkSession, events_path: str, out_path: str) -> None:
+    """Write cohorts of JSON-lines star events as one JSON object per login, in login order."""
+    events = read_events_jsonl(spark, events_path)
+    flat = events.select("starred_at", F.col("user.login").alias("login"), "starred_repo")
+    write_jsonl(a.user_cohorts(flat), out_path)

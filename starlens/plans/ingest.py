@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlens.operators import events as ev
+from starlens.operators.crawls import crawl_states, merge_crawls, merged_table
 from starlens.sources import pages as pg
-from starlens.sources.sinks import write_table
-from starlens.sources.tables import star_events, star_pages, starred_pages
+from starlens.sources.sinks import write_jsonl, write_table
+from starlens.sources.tables import read_events_jsonl, star_events, star_pages, starred_pages
+from starlens.sources.versions import VersionedTable
 
 
 def ingest_star_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,8 +122,6 @@ FROM items
 
 def upsert_star_facts_from_crawls(spark: SparkSession, folder: str) -> DataFrame:
     """Current stargazers per repository, merged crawl by crawl in crawl order."""
-    from starlens.operators.crawls import crawl_states, merge_crawls
-
     pages = star_pages(spark, folder)
     return merge_crawls(None, pg.ingest_star_pages(pages), crawl_states(pages))
 
@@ -206,3 +206,24 @@ def run_star_page_ingestion(spark: SparkSession, pages_path: str, out_path: str)
     )
     write_table(items, f"{out_path}/events")
     write_table(pg.quarantined_pages(pages), f"{out_path}/quarantine")
+
+
+def run_attach_other_repos(spark: SparkSession, events_path: str, starred_pages_path: str, out_path: str) -> None:
+    """Write JSON-lines star events with other_starred_repos replaced by each user's starred list."""
+    lists = pg.starred_lists(spark.read.parquet(starred_pages_path))
+    write_jsonl(ev.attach_other_repos(read_events_jsonl(spark, events_path), lists), out_path)
+
+
+def run_merge_crawls(spark: SparkSession, pages_path: str, table_root: str) -> DataFrame:
+    """Merge the crawls in saved stargazer pages into the current-stargazers table.
+
+    Inserts new (repository, login) pairs, moves seen ones forward and marks
+    pairs a repository's latest crawl no longer lists as not current. Every
+    field is a min or max over crawls, so applying a crawl twice changes
+    nothing. Commits a new version at ``table_root`` and returns it.
+    """
+    pages = spark.read.parquet(pages_path)
+    table = VersionedTable(spark, table_root)
+    merged = merged_table(table.current(), pg.ingest_star_pages(pages), crawl_states(pages))
+    path = table.commit(merged)
+    return spark.read.parquet(path)

@@ -16,6 +16,7 @@ from starlens.schemas import USER_FIELD_NAMES
 from starlens.sources import profiles as pr
 from starlens.sources.sinks import write_contacts_csv, write_jsonl, write_table
 from starlens.sources.tables import profile_responses, read_events_jsonl, star_events, star_facts, watchlist
+from starlens.sources.versions import VersionedTable
 
 # SQL: the first usable profile body per requested login.
 _PROFILES_SQL = """
@@ -353,3 +354,31 @@ def run_load_facts(spark: SparkSession, events_path: str, out_path: str) -> None
     facts, set_aside = ev.load_facts(events)
     write_table(facts, f"{out_path}/star_facts")
     write_jsonl(set_aside, f"{out_path}/quarantine")
+
+
+def run_parse_profiles(spark: SparkSession, responses_path: str, out_path: str) -> None:
+    """Write the profile table (login, 32-field profile struct) built from saved responses."""
+    write_table(pr.first_profiles(spark.read.parquet(responses_path)), out_path)
+
+
+def run_validate_profiles(spark: SparkSession, responses_path: str, out_path: str) -> None:
+    """Write the failing status-200 responses, with reason and body, to a quarantine table."""
+    write_table(pr.validation_failures(spark.read.parquet(responses_path)), out_path)
+
+
+def run_flatten_other_repos(spark: SparkSession, events_path: str, out_path: str) -> None:
+    """Write one JSON line per event and other starred repository, every other field unchanged."""
+    write_jsonl(ev.flatten_other_repos(read_events_jsonl(spark, events_path)), out_path)
+
+
+def run_upsert_profiles(spark: SparkSession, responses_path: str, table_root: str) -> DataFrame:
+    """Merge saved responses into the profile table at ``table_root`` and commit a new version.
+
+    New logins are inserted and older versions replaced by later usable
+    responses; merging the same responses again yields the same table.
+    Returns the committed table.
+    """
+    table = VersionedTable(spark, table_root)
+    merged = pr.merge_profiles(table.current(), spark.read.parquet(responses_path))
+    path = table.commit(merged)
+    return spark.read.parquet(path)
