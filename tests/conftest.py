@@ -51,3 +51,15 @@ def sf001():
 @pytest.fixture(scope="session")
 def sf0001():
     return data_dir("0.001")
+
+
+@pytest.fixture(scope="session")
+def odd_dir():
+    """The small copy of the tables with NULLs, repeated rows and repeated keys."""
+    root = os.environ.get("TEST_DATA_DIR")
+    if not root:
+        pytest.skip("TEST_DATA_DIR is not set")
+    path = os.path.join(root, "odd")
+    if not os.path.isdir(path):
+        pytest.skip(f"{path} does not exist")
+    return path
