@@ -124,6 +124,14 @@ def weekly_date_series(spark: SparkSession, folder: str) -> DataFrame:
     return g.weekly_series(star_facts(spark, folder))
 
 
+WEEKLY_DATE_SERIES_SQL = f"""
+WITH b AS ({STAR_TIME_BOUNDS_SQL})
+SELECT unnest(generate_series(make_timestamp(min_millis * 1000), make_timestamp(max_millis * 1000),
+                              INTERVAL 7 DAY)) AS week_start
+FROM b
+"""
+
+
 def monthly_growth_rate(spark: SparkSession, folder: str) -> DataFrame:
     """Month-over-month change in stars per repository, quiet months as zero."""
     return g.monthly_growth(star_facts(spark, folder))
