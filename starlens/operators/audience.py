@@ -330,3 +330,35 @@ def top_listed_other_repos(events: DataFrame, k: int = 20) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("count_estimate"))
     )
     return counts.orderBy(F.col("count_estimate").desc(), F.col("other_repo").asc()).limit(k)
+
+
+def cohort_retention(facts: DataFrame, actor_col: str = "login", time_col: str = "starred_at") -> DataFrame:
+    """Monthly cohorts: users grouped by the UTC month of their first row, followed month by month.
+
+    Returns (cohort_month, months_since, active_users, cohort_size, retention)
+    for every month from the cohort's own (months_since 0) to the last month in
+    which any of its users has a row. active_users counts the cohort's users
+    with at least one row in that month; retention is active_users / cohort_size.
+
+    Each user's active months are gathered in one aggregate keyed by the user
+    (partial per task, so a heavy user ships at most one month set per task),
+    and the set is bounded by the months of the time span, not by the rows.
+    """
+    months = (
+        facts.where(valid_login(actor_col) & F.col(time_col).isNotNull())
+        .groupBy(actor_col)
+        .agg(F.collect_set(month_start(time_col)).alias("months"))
+    )
+    active = months.select(
+        F.array_min("months").alias("cohort_month"), F.explode("months").alias("date_month")
+    )
+    counts = active.groupBy("cohort_month", "date_month").agg(F.count(F.lit(1)).alias("active_users"))
+    size = F.max(F.when(F.col("date_month") == F.col("cohort_month"), F.col("active_users"))).over(
+        Window.partitionBy("cohort_month")
+    )
+    return counts.select(
+        "cohort_month",
+        F.months_between("date_month", "cohort_month").cast("int").alias("months_since"),
+        "active_users",
+        size.alias("cohort_size"),
+    ).withColumn("retention", F.col("active_users") / F.col("cohort_size"))

@@ -254,6 +254,31 @@ WHERE other_repo IS NOT NULL GROUP BY 1 ORDER BY 2 DESC, 1 ASC LIMIT 20
 """
 
 
+def monthly_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Users grouped by the month of their first star, and how many star again in each later month."""
+    return a.cohort_retention(star_facts(spark, folder))
+
+
+MONTHLY_COHORT_RETENTION_SQL = """
+WITH act AS (
+  SELECT DISTINCT login, CAST(date_trunc('month', starred_at AT TIME ZONE 'UTC') AS DATE) AS m
+  FROM star_facts WHERE login IS NOT NULL AND login <> '' AND starred_at IS NOT NULL
+),
+firsts AS (SELECT login, min(m) AS cohort_month FROM act GROUP BY login),
+counts AS (
+  SELECT f.cohort_month, a.m, count(*) AS active_users
+  FROM act a JOIN firsts f USING (login) GROUP BY 1, 2
+),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM firsts GROUP BY 1)
+SELECT c.cohort_month,
+       CAST(date_diff('month', c.cohort_month, c.m) AS INTEGER) AS months_since,
+       CAST(c.active_users AS BIGINT) AS active_users,
+       CAST(s.cohort_size AS BIGINT) AS cohort_size,
+       c.active_users / s.cohort_size AS retention
+FROM counts c JOIN sizes s USING (cohort_month)
+"""
+
+
 def run_user_cohorts(spark: SparkSession, events_path: str, out_path: str) -> None:
     """Write cohorts of JSON-lines star events as one JSON object per login, in login order."""
     events = read_events_jsonl(spark, events_path)
