@@ -88,7 +88,9 @@ def min_label_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100
             "node", F.least("label", F.coalesce("nl", "label")).alias("label"), (F.col("nl") < F.col("label")).alias("moved")
         )
         new = cut_lineage(new) if i % checkpoint_every == 0 else new.persist()
-        changed = new.where(F.col("moved")).limit(1).count()
+        # A full aggregate, not limit(1): it materialises every partition of the
+        # persisted round before the previous round is released.
+        changed = new.agg(F.count_if(F.col("moved"))).first()[0]
         old = labels
         labels = new.select("node", "label")
         if old.is_cached:
@@ -119,17 +121,21 @@ def bipartite_label_propagation(
         )
 
     user_labels = None
+    released = None
     for i in range(1, max_iter + 1):
         user_labels = vote(edges.join(item_labels.withColumnRenamed("node", "item"), "item"), "user")
         new_items = vote(edges.join(user_labels, "user"), "item").withColumnRenamed("item", "node")
         new_items = cut_lineage(new_items) if i % checkpoint_every == 0 else new_items.persist()
         changed = (
             new_items.join(item_labels.withColumnRenamed("community", "old"), "node")
-            .where(F.col("community") != F.col("old"))
-            .limit(1)
-            .count()
+            .agg(F.count_if(F.col("community") != F.col("old")))
+            .first()[0]
         )
-        item_labels = new_items
+        # The returned user labels read the previous round's item labels, so
+        # only the round before that can be released.
+        if released is not None and released.is_cached:
+            released.unpersist()
+        released, item_labels = item_labels, new_items
         if changed == 0:
             break
     user_labels = user_labels.withColumnRenamed("user", "node")
