@@ -70,3 +70,42 @@ def test_monthly_counts_stream_resumes_without_double_counting(spark, sf001):
         )
     )
     assert got == want
+
+
+def _stage(spark, rows, folder, name):
+    """Write one Parquet file of fact rows into ``folder`` (a new file for the stream)."""
+    tmp = os.path.join(folder, f"_{name}")
+    df = spark.createDataFrame(rows, "starred_at timestamp, login string, starred_repo string")
+    df.coalesce(1).write.parquet(tmp)
+    (part,) = [f for f in os.listdir(tmp) if f.endswith(".parquet")]
+    os.rename(os.path.join(tmp, part), os.path.join(folder, f"{name}.parquet"))
+
+
+def test_watermarked_months_are_emitted_once_and_late_rows_dropped(spark):
+    import datetime as dt
+
+    work = tempfile.mkdtemp(prefix="watermark-stream-")
+    src = os.path.join(work, "src")
+    os.makedirs(src)
+    out = os.path.join(work, "out")
+    t = dt.datetime
+    batches = [
+        [(t(2023, 1, 5), "u1", "a/x"), (t(2023, 1, 9), "u2", "a/x"), (t(2023, 1, 20), "u3", "a/x"), (t(2023, 2, 2), "u1", "a/x")],
+        # Moves the watermark to about 2023-04-16, past the ends of January and February.
+        [(t(2023, 5, 16), "u4", "a/x"), (t(2023, 1, 25), "u5", "b/y")],
+        # Far behind the watermark: dropped, and January is not emitted again.
+        [(t(2023, 1, 28), "u6", "a/x")],
+        # Moves the watermark past the end of May.
+        [(t(2023, 12, 1), "u7", "a/x")],
+        [(t(2023, 12, 2), "u8", "a/x")],
+    ]
+    for i, rows in enumerate(batches):
+        _stage(spark, rows, src, f"part{i:03d}")
+        q = streams.run_stream_watermarked_monthly(spark, src, out, once=True)
+        q.awaitTermination()
+        assert q.exception() is None
+    got = sorted(
+        (r["date_month"].isoformat(), r["starred_repo"], r["count_monthly"])
+        for r in spark.read.schema(streams.WATERMARKED_SCHEMA).parquet(os.path.join(out, "data")).collect()
+    )
+    assert got == [("2023-01-01", "a/x", 3), ("2023-01-01", "b/y", 1), ("2023-02-01", "a/x", 1), ("2023-05-01", "a/x", 1)]
