@@ -72,3 +72,41 @@ def test_flatten_emits_the_sum_of_array_sizes(spark, arrays):
         [(i, "acme/db", arr) for i, arr in enumerate(arrays)], "id int, starred_repo string, other_starred_repos array<string>"
     )
     assert ev.flatten_other_repos(events).count() == sum(len(arr) for arr in arrays if arr)
+
+
+BURST = st.tuples(
+    st.sampled_from(["u1", "u2", ""]),
+    st.sampled_from(["r1", "r2", "r3", "r4", "r5", "r6", None]),
+    # Seconds within about 40 minutes, on a coarse grid so that exact
+    # window edges (t + 600) occur often.
+    st.integers(0, 2400).map(lambda s: s - s % 50),
+)
+
+
+def _rapid_brute(rows, min_repos=5, span=600):
+    out = {}
+    for login in {r[0] for r in rows if r[0]}:
+        mine = [(sec, repo) for lg, repo, sec in rows if lg == login]
+        for t in sorted({sec for sec, _ in mine}):
+            repos = {repo for sec, repo in mine if t <= sec <= t + span and repo is not None}
+            if len(repos) >= min_repos:
+                out[login] = (t, len(repos))
+                break
+    return out
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(BURST, min_size=1, max_size=60))
+def test_rapid_starring_matches_brute_force(spark, rows):
+    from starlens.operators import activity
+
+    base = dt.datetime(2023, 3, 1, 11, 55)
+    df = spark.createDataFrame(
+        [(base + dt.timedelta(seconds=sec), login, repo) for login, repo, sec in rows],
+        "starred_at timestamp, login string, starred_repo string",
+    )
+    got = {
+        r["login"]: (int((r["window_start"] - base).total_seconds()), r["repos"])
+        for r in activity.rapid_starring(df).collect()
+    }
+    assert got == _rapid_brute(rows)
