@@ -108,19 +108,21 @@ FROM star_events
 def profile_interests(spark: SparkSession, folder: str) -> DataFrame:
     """Wide unnest of star events: one row per other starred repository.
 
-    Columns: starred_at, the 32 profile fields as ``user.<field>``, the whole
-    ``user`` struct, starred_repo and other_repo. A narrow explode followed by
-    projections, so it stays one map-only stage over the event table.
+    Columns: starred_at, the 32 profile fields as ``user.<field>``,
+    starred_repo and other_repo, all flat scalars (the operator
+    ``operators.events.profile_interests`` also keeps the whole ``user``
+    struct). A narrow explode followed by projections, so it stays one
+    map-only stage over the event table.
     """
     flat = ev.profile_interests(star_events(spark, folder))
     user_cols = [F.col(f"`{c}`") for c in flat.columns if c.startswith("user.")]
-    return flat.select("starred_at", *user_cols, "user", "starred_repo", "other_repo")
+    return flat.select("starred_at", *user_cols, "starred_repo", "other_repo")
 
 
 PROFILE_INTERESTS_SQL = (
     "SELECT starred_at, "
     + ", ".join(f'"user".{f} AS "user.{f}"' for f in USER_FIELD_NAMES)
-    + ', "user", starred_repo, unnest(other_starred_repos) AS other_repo FROM star_events'
+    + ", starred_repo, unnest(other_starred_repos) AS other_repo FROM star_events"
 )
 
 
