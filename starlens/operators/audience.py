@@ -114,7 +114,7 @@ def shared_logins(
 def pairwise_overlap(facts: DataFrame, actor_col: str = "login", item_col: str = "starred_repo") -> DataFrame:
     """Every pair of items sharing a user: sizes, shared users and Jaccard similarity."""
     pairs = audience_pairs(facts, actor_col, item_col)
-    shared = cooccurrence.shared_users(pairs, actor_col, item_col)
+    shared = cooccurrence.shared_users(pairs, actor_col, item_col, sizing=facts)
     sizes = pairs.groupBy(item_col).agg(F.count(F.lit(1)).alias("users"))
     sa = sizes.select(F.col(item_col).alias("repo_a"), F.col("users").alias("users_a"))
     sb = sizes.select(F.col(item_col).alias("repo_b"), F.col("users").alias("users_b"))
@@ -207,7 +207,7 @@ def adoption_order(
 ) -> DataFrame:
     """(repo_first, repo_second, users): users who starred the first strictly before the second."""
     firsts = first_times(facts, actor_col, item_col, time_col)
-    pairs = cooccurrence.ordered_first_counts(firsts, actor_col, item_col, "first_at")
+    pairs = cooccurrence.ordered_first_counts(firsts, actor_col, item_col, "first_at", sizing=facts)
     return pairs.select(
         F.col("item_a").alias("repo_first"), F.col("item_b").alias("repo_second"), F.col("n").alias("users")
     )

@@ -35,17 +35,25 @@ PAIR_SCHEMA = T.StructType(
 )
 
 
-def _tiles(
-    df: DataFrame, user_col: str, item_col: str, users_per_block: int, items_per_group: int
-) -> tuple[DataFrame, int]:
-    """Assign every row to its tiles: (ub, ga, gb, g, user, item, value...)."""
-    stats = df.agg(
+def _block_counts(
+    sizing: DataFrame, user_col: str, item_col: str, users_per_block: int, items_per_group: int
+) -> tuple[int, int]:
+    """Numbers of user blocks and item groups, from approximate distinct counts.
+
+    The counts only size the tiles; results are exact whatever they are. So
+    they may come from the rows before deduplication, which a partial HLL
+    aggregate reads in one pass without a shuffle.
+    """
+    stats = sizing.agg(
         F.approx_count_distinct(user_col).alias("u"), F.approx_count_distinct(item_col).alias("i")
     ).first()
     n_users = int(stats["u"] or 0)
     n_items = int(stats["i"] or 0)
-    blocks = max(1, math.ceil(n_users / users_per_block))
-    groups = max(1, math.ceil(n_items / items_per_group))
+    return max(1, math.ceil(n_users / users_per_block)), max(1, math.ceil(n_items / items_per_group))
+
+
+def _tiles(df: DataFrame, user_col: str, item_col: str, blocks: int, groups: int) -> tuple[DataFrame, int]:
+    """Assign every row to its tiles: (ub, ga, gb, g, user, item, value...)."""
     g = F.pmod(F.xxhash64(F.col(item_col)), F.lit(groups)).cast("int")
     out = df.withColumns(
         {
@@ -81,12 +89,18 @@ def shared_users(
     item_col: str = "starred_repo",
     users_per_block: int = 4096,
     items_per_group: int = 512,
+    sizing: DataFrame | None = None,
 ) -> DataFrame:
     """(item_a, item_b, n): users shared by two distinct items, item_a < item_b, n > 0.
 
-    ``pairs`` must hold distinct (user, item) rows without NULLs.
+    ``pairs`` must hold distinct (user, item) rows without NULLs. ``sizing``
+    (default: ``pairs``) is any table with the same users and items, such as
+    the rows before deduplication, used only to size the tiles.
     """
-    tiled, _ = _tiles(pairs.select(user_col, item_col), user_col, item_col, users_per_block, items_per_group)
+    blocks, groups = _block_counts(
+        pairs if sizing is None else sizing, user_col, item_col, users_per_block, items_per_group
+    )
+    tiled, _ = _tiles(pairs.select(user_col, item_col), user_col, item_col, blocks, groups)
     tiled = tiled.select(
         "ub", "ga", "gb", "g", F.col(user_col).alias("user"), F.col(item_col).alias("item")
     )
@@ -120,18 +134,23 @@ def ordered_first_counts(
     time_col: str = "first_at",
     users_per_block: int = 2048,
     items_per_group: int = 256,
+    sizing: DataFrame | None = None,
 ) -> DataFrame:
     """(item_a, item_b, n): users whose time for item_a is strictly before item_b's.
 
     ``firsts`` holds one row per (user, item) with a non-NULL time. Equal times
-    count for neither order; pairs with n = 0 are left out.
+    count for neither order; pairs with n = 0 are left out. ``sizing`` is as
+    in :func:`shared_users`.
     """
+    blocks, groups = _block_counts(
+        firsts if sizing is None else sizing, user_col, item_col, users_per_block, items_per_group
+    )
     src = firsts.select(
         F.col(user_col).alias("user"),
         F.col(item_col).alias("item"),
         F.unix_micros(F.col(time_col)).cast("double").alias("t"),
     )
-    tiled, _ = _tiles(src, "user", "item", users_per_block, items_per_group)
+    tiled, _ = _tiles(src, "user", "item", blocks, groups)
     tiled = tiled.select("ub", "ga", "gb", "g", "user", "item", "t")
 
     def tile(pdf: pd.DataFrame) -> pd.DataFrame:
