@@ -9,10 +9,31 @@ plans stay short and a lost executor does not replay all rounds.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlens.session import cut_lineage
+from starlens.session import cut_lineage, work_path
+
+
+def _bucketed_by_source(trans: DataFrame) -> tuple[DataFrame, str]:
+    """Write the transition table once, bucketed by ``src``, below the checkpoint folder.
+
+    A bucketed scan keeps its hash partitioning, so each round's join with
+    the ranks shuffles only the ranks (one row per node), never the edges.
+    Returns the table and its catalog name.
+    """
+    spark = trans.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = f"starlens_pagerank_edges_{uuid.uuid4().hex}"
+    (
+        trans.repartition(parts, "src")
+        .write.bucketBy(parts, "src")
+        .option("path", work_path(spark, name))
+        .saveAsTable(name)
+    )
+    return spark.table(name), name
 
 
 def pagerank(
@@ -37,7 +58,9 @@ def pagerank(
     if n == 0:
         return nodes.withColumn("rank", F.lit(None).cast("double"))
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("out_w"))
-    trans = cut_lineage(edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("out_w")).alias("p")))
+    trans, trans_table = _bucketed_by_source(
+        edges.join(out_w, "src").select("src", "dst", (F.col("weight") / F.col("out_w")).alias("p"))
+    )
     has_out = out_w.select(F.col("src").alias("node"), F.lit(True).alias("has_out"))
     base = cut_lineage(
         nodes.join(has_out, "node", "left").select("node", F.coalesce("has_out", F.lit(False)).alias("has_out"))
@@ -67,6 +90,8 @@ def pagerank(
                 ranks = new
                 break
         ranks = new
+    # The ranks are checkpointed, so they no longer read the edge table.
+    nodes.sparkSession.sql(f"DROP TABLE IF EXISTS {trans_table}")
     return ranks.select("node", "rank")
 
 
