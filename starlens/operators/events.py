@@ -101,6 +101,23 @@ def profile_interests(events: DataFrame) -> DataFrame:
     return flatten_user(flat)
 
 
+def interest_counts(events: DataFrame) -> DataFrame:
+    """Per (starred_repo, other_repo): listings (flattened rows) and distinct listing users.
+
+    Rows come from the flattened ``other_starred_repos`` arrays; NULL elements
+    are left out, repeats and the event's own repository are kept. ``users``
+    counts distinct non-empty logins. Both counts are partial aggregates per
+    task, so a heavy user or repository never gathers its rows in one task.
+    """
+    _require_user(events)
+    flat = flatten_other_repos(events).where(F.col("other_repo").isNotNull())
+    login = F.col("user.login")
+    return flat.groupBy("starred_repo", "other_repo").agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.count_distinct(F.when(login.isNotNull() & (login != ""), login)).alias("users"),
+    )
+
+
 def attach_other_repos(events: DataFrame, lists: DataFrame) -> DataFrame:
     """Give each event the full list of repositories its user starred.
 

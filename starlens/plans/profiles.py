@@ -126,6 +126,21 @@ PROFILE_INTERESTS_SQL = (
 )
 
 
+def profile_interest_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """What else the stargazers of each repository star: listings and distinct users per pair."""
+    return ev.interest_counts(star_events(spark, folder))
+
+
+PROFILE_INTEREST_COUNTS_SQL = """
+WITH flat AS (
+  SELECT starred_repo, "user".login AS login, unnest(other_starred_repos) AS other_repo FROM star_events
+)
+SELECT starred_repo, other_repo, CAST(count(*) AS BIGINT) AS listings,
+       CAST(count(DISTINCT CASE WHEN login <> '' THEN login END) AS BIGINT) AS users
+FROM flat WHERE other_repo IS NOT NULL GROUP BY 1, 2
+"""
+
+
 def load_star_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Flat star facts (starred_at, login, starred_repo) from crawled star events."""
     facts, _ = ev.load_facts(star_events(spark, folder))
