@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starlens.session import cut_lineage, work_path
@@ -95,34 +95,52 @@ def pagerank(
     return ranks.select("node", "rank")
 
 
-def min_label_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 1000, checkpoint_every: int = 5) -> DataFrame:
-    """Connected components: (node, component), the component being its smallest node.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Connected components: (node, component) for every node with an edge, the component being its smallest node.
 
-    Labels start as the node itself and take the smallest label among the
-    node and its neighbours each round until no label changes. ``edges`` is
-    (src, dst) with both directions present.
+    ``edges`` is (src, dst), in either direction; self-loops and repeats are
+    harmless. Each round points every node to the neighbour, or itself, that
+    comes first in an order drawn anew for the round, and contracts the graph
+    along these pointers. That removes a constant share of the nodes in
+    expectation, whatever the graph's shape, so a chain of n nodes takes about
+    log n rounds. Rounds go on until no edge is left. Hubs combine in each task
+    before they shuffle, and joins are between checkpointed tables, which
+    adaptive execution can split where a node is hot.
     """
-    labels = cut_lineage(nodes.select("node", F.col("node").alias("label")))
-    for i in range(1, max_iter + 1):
-        via = (
-            edges.join(labels.select(F.col("node").alias("src"), "label"), "src")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.min("label").alias("nl"))
+    edges = cut_lineage(edges.where("src != dst").select("src", "dst").distinct())
+    rounds = []
+    while not edges.isEmpty():
+        rank = len(rounds)
+
+        def drawn(c: str, rank: int = rank) -> Column:
+            return F.struct(F.xxhash64(F.lit(rank), F.col(c)).alias("h"), F.col(c).alias("node"))
+
+        both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        pointers = cut_lineage(
+            both.groupBy("src")
+            .agg(F.min(drawn("dst")).alias("first"))
+            .select(F.col("src").alias("node"), F.least("first", drawn("src"))["node"].alias("target"))
         )
-        new = labels.join(via, "node", "left").select(
-            "node", F.least("label", F.coalesce("nl", "label")).alias("label"), (F.col("nl") < F.col("label")).alias("moved")
+        rounds.append(pointers)
+        edges = cut_lineage(
+            edges.join(pointers.toDF("src", "a"), "src")
+            .join(pointers.toDF("dst", "b"), "dst")
+            .where("a != b")
+            .select(F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst"))
+            .distinct()
         )
-        new = cut_lineage(new) if i % checkpoint_every == 0 else new.persist()
-        # A full aggregate, not limit(1): it materialises every partition of the
-        # persisted round before the previous round is released.
-        changed = new.agg(F.count_if(F.col("moved"))).first()[0]
-        old = labels
-        labels = new.select("node", "label")
-        if old.is_cached:
-            old.unpersist()
-        if changed == 0:
-            break
-    return labels.select("node", F.col("label").alias("component"))
+    if not rounds:
+        return edges.select(F.col("src").alias("node"), F.col("src").alias("component"))
+    # Follow the pointers through the rounds, from the smallest table back to the first.
+    roots = rounds[-1]
+    for pointers in reversed(rounds[:-1]):
+        roots = cut_lineage(
+            pointers.join(roots.toDF("target", "root"), "target", "left").select(
+                "node", F.coalesce("root", "target").alias("target")
+            )
+        )
+    smallest = cut_lineage(roots.groupBy("target").agg(F.min("node").alias("component")))
+    return roots.join(smallest, "target").select("node", "component")
 
 
 def bipartite_label_propagation(
