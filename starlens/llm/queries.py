@@ -9,7 +9,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starlens.llm import lines, secrets, simhash, suffix_arrays, suffix_trees
+from starlens.llm import (
+    decontamination,
+    language_id,
+    lines,
+    packing,
+    quality,
+    secrets,
+    simhash,
+    suffix_arrays,
+    suffix_trees,
+    token_files,
+    tokens,
+)
+from starlens.session import work_path
 from starlens.sources.tables import read_table
 
 
@@ -57,3 +70,56 @@ def scan_secrets(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(listed(F.filter("spans", lambda s: s["kind"] != "random")), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality measures and verdict of each document, against references learned from the same table."""
+    docs = read_table(spark, folder, "documents")
+    return quality.apply_quality_rules(docs, quality.learn_references(docs)).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
+        "language", "class_distance", "word_distance",
+    )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of each document; every fifth, by a checksum of its id, is held out from training."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = language_id.fit(docs.where(~held_out))
+    found = language_id.identify(docs, model)
+    return found.select("doc_id", held_out.alias("held_out"), F.col("language").alias("lang_pred"), "score")
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 2048 tokens."""
+    return packing_table(read_table(spark, folder, "documents"))
+
+
+def packing_table(docs: DataFrame) -> DataFrame:
+    """The pieces of ``packing.pack``, with a checksum in place of their ids."""
+    pieces = packing.pack(docs, tokens.tokenizer_file(), length=2048, end_id=1)
+    return pieces.select(
+        "doc_id",
+        "start",
+        (F.length("ids") / 4).cast("bigint").alias("length"),
+        F.crc32("ids").alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+    )
+
+
+def token_files_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents' token ids to files and describe each document as read back from them."""
+    path = work_path(spark, "token-files")
+    token_files.write_token_files(read_table(spark, folder, "documents"), path, tokens.tokenizer_file(), end_id=0)
+    return token_files.read_token_files(spark, path).select(
+        "doc_id", "start", (F.length("ids") / 4).cast("bigint").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items found in documents, with their places and numbers of edits."""
+    return decontamination.find_benchmark_items(
+        read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), similarity=0.8
+    )

@@ -71,6 +71,18 @@ def utf8_blocks(
             row = end
 
 
+def text_blocks(texts: list[str], size: int = 1 << 20) -> Iterator[tuple[int, int]]:
+    """Row ranges of about ``size`` characters."""
+    start = held = 0
+    for i, text in enumerate(texts):
+        if held and held + len(text) > size:
+            yield start, i
+            start, held = i, 0
+        held += len(text)
+    if start < len(texts):
+        yield start, len(texts)
+
+
 def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end byte of each word, and how many words lie before each text."""
     inside = np.zeros(len(data) + 2, dtype=bool)
