@@ -47,9 +47,10 @@ def drop_common_lines(
     repeated rows add up. Other columns are ignored.
     """
     texts = keyed_texts(docs, id_col, text_col)
-    keys = texts.select("doc_id", "text_hash", line_keys(F.col("text"), min_chars).alias("keys"))
-    # Written out, so that the join below is between two plain shuffles, which
-    # adaptive execution can split where one line fills a partition.
+    # Both are written out: the keys are read twice, and the join below is
+    # between two plain shuffles, which adaptive execution can split where one
+    # line fills a partition.
+    keys = cut_lineage(texts.select("doc_id", "text_hash", line_keys(F.col("text"), min_chars).alias("keys")))
     common = cut_lineage(
         keys.select(F.explode(F.array_distinct("keys")).alias("key"))
         .where("key is not null")
