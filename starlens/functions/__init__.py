@@ -5,6 +5,7 @@ from starlens.functions.columns import (
     drop_line_feeds,
     epoch_millis,
     is_empty_json_array,
+    is_json,
     is_json_array,
     is_json_object,
     month_ceiling,
@@ -20,6 +21,7 @@ __all__ = [
     "drop_line_feeds",
     "epoch_millis",
     "is_empty_json_array",
+    "is_json",
     "is_json_array",
     "is_json_object",
     "month_ceiling",

@@ -57,43 +57,31 @@ def strip_url_templates(url: str | Column) -> Column:
     return F.regexp_replace(col(url), r"\{/[^}]*\}", "")
 
 
-def _trimmed(body: Column) -> Column:
-    return F.trim(body, F.lit(" \t\r\n"))
+def is_json(text: str | Column) -> Column:
+    """True when the text is exactly one valid JSON value.
 
+    The text is parsed as the first field of an object. The field behind it is
+    only reached if the value is valid and complete, and there are only two
+    fields if the text holds one value.
+    """
+    framed = F.concat(F.lit('{"value":'), col(text), F.lit(',"end":1}'))
+    parsed = F.from_json(framed, "value string, end int", {"allowSingleQuotes": "false"})
+    return F.coalesce(parsed["end"].isNotNull() & (F.size(F.json_object_keys(framed)) == 2), F.lit(False))
 
-def is_json_array(body: str | Column) -> Column:
-    """True when the text is a complete JSON document whose top level is an array.
 
-    ``json_array_length`` tokenises the whole array (so a truncated body is
-    NULL); the bracket test rejects text trailing after the array.
-    """
-    b = col(body)
-    t = _trimmed(b)
-    return (
-        F.coalesce(
-            t.startswith("[") & t.endswith("]") & F.json_array_length(b).isNotNull(),
-            F.lit(False),
-        )
-    )
+def is_json_array(body: str | Column) -> Column:
+    """True when the text is one valid JSON value, an array."""
+    return F.coalesce(col(body).rlike(r"^\s*\["), F.lit(False)) & is_json(body)
 
 
 def is_empty_json_array(body: str | Column) -> Column:
-    """True for ``[]`` (any inner whitespace). Only short bodies are tokenised."""
-    b = col(body)
-    return F.coalesce(
-        (F.length(b) < 64) & (F.json_array_length(b) == 0) & _trimmed(b).endswith("]"),
-        F.lit(False),
-    )
+    """True for ``[]``, with any white space around and between."""
+    return F.coalesce(col(body).rlike(r"^\s*\[\s*\]\s*$"), F.lit(False))
 
 
 def is_json_object(body: str | Column) -> Column:
-    """True when the text is a complete JSON document whose top level is an object."""
-    b = col(body)
-    t = _trimmed(b)
-    return F.coalesce(
-        t.startswith("{") & t.endswith("}") & F.json_object_keys(b).isNotNull(),
-        F.lit(False),
-    )
+    """True when the text is one valid JSON value, an object."""
+    return F.coalesce(col(body).rlike(r"^\s*\{"), F.lit(False)) & is_json(body)
 
 
 def seconds_between(later: str | Column, earlier: str | Column) -> Column:

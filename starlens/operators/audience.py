@@ -167,17 +167,15 @@ def pairwise_overlap_sketch(
 def exclusive_stargazers(
     facts: DataFrame, watchlist: DataFrame, actor_col: str = "login", item_col: str = "starred_repo"
 ) -> DataFrame:
-    """Per watched item: its audience size and how many of them starred no other watched item."""
-    watched = watched_repos(watchlist, item_col)
-    pairs = audience_pairs(facts.join(watched, item_col, "left_semi"), actor_col, item_col)
+    """Per watched item with rows: its audience size and how many of them starred no other watched item."""
+    watched = facts.join(watched_repos(watchlist, item_col), item_col, "left_semi")
+    pairs = audience_pairs(watched, actor_col, item_col)
     per_user = F.count(F.lit(1)).over(Window.partitionBy(actor_col))
-    return (
-        pairs.withColumn("n_watched", per_user)
-        .groupBy(item_col)
-        .agg(
-            F.count(F.lit(1)).alias("stargazers"),
-            F.sum((F.col("n_watched") == 1).cast("long")).alias("exclusive"),
-        )
+    # An item may have rows without a usable login only.
+    none = watched.select(item_col).distinct().select(item_col, F.lit(0).alias("n_watched"))
+    counted = pairs.withColumn("n_watched", per_user).select(item_col, "n_watched").unionByName(none)
+    return counted.groupBy(item_col).agg(
+        F.count_if(F.col("n_watched") > 0).alias("stargazers"), F.count_if(F.col("n_watched") == 1).alias("exclusive")
     )
 
 

@@ -67,32 +67,33 @@ def pagerank(
     )
     ranks = cut_lineage(base.withColumn("rank", F.lit(1.0 / n)))
     teleport = (1.0 - damping) / n
-    for i in range(1, max_iter + 1):
-        dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
-        contrib = (
-            trans.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(F.sum(F.col("rank") * F.col("p")).alias("c"))
-        )
-        new = base.join(contrib, "node", "left").select(
-            "node",
-            "has_out",
-            (F.lit(teleport) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + dangling / F.lit(float(n)))).alias("rank"),
-        )
-        new = cut_lineage(new)
-        if i % check_every == 0 or i == max_iter:
-            delta = (
-                new.join(ranks.select("node", F.col("rank").alias("old")), "node")
-                .agg(F.sum(F.abs(F.col("rank") - F.col("old"))))
-                .first()[0]
+    try:
+        for i in range(1, max_iter + 1):
+            dangling = ranks.where(~F.col("has_out")).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).scalar()
+            contrib = (
+                trans.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
+                .groupBy(F.col("dst").alias("node"))
+                .agg(F.sum(F.col("rank") * F.col("p")).alias("c"))
+            )
+            new = base.join(contrib, "node", "left").select(
+                "node",
+                "has_out",
+                (F.lit(teleport) + F.lit(damping) * (F.coalesce("c", F.lit(0.0)) + dangling / F.lit(float(n)))).alias("rank"),
             )
-            if delta is not None and delta < tol:
-                ranks = new
-                break
-        ranks = new
-    # The ranks are checkpointed, so they no longer read the edge table.
-    nodes.sparkSession.sql(f"DROP TABLE IF EXISTS {trans_table}")
-    return ranks.select("node", "rank")
+            new = cut_lineage(new)
+            if i % check_every == 0 or i == max_iter:
+                delta = (
+                    new.join(ranks.select("node", F.col("rank").alias("old")), "node")
+                    .agg(F.sum(F.abs(F.col("rank") - F.col("old"))))
+                    .first()[0]
+                )
+                if delta is not None and delta < tol:
+                    return new.select("node", "rank")
+            ranks = new
+        raise RuntimeError(f"PageRank has not converged in {max_iter} rounds")
+    finally:
+        # The ranks are checkpointed, so they no longer read the edge table.
+        nodes.sparkSession.sql(f"DROP TABLE IF EXISTS {trans_table}")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -143,43 +144,39 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return roots.join(smallest, "target").select("node", "component")
 
 
-def bipartite_label_propagation(
-    edges: DataFrame, max_iter: int = 10, checkpoint_every: int = 2
-) -> tuple[DataFrame, DataFrame]:
+def bipartite_label_propagation(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Communities in a user-item graph by label propagation.
 
     ``edges`` is distinct (user, item). Items start with their own name as
     label; each round every user takes the most frequent label among its
-    items, then every item the most frequent label among its users (ties: the
-    smallest label). Stops when no item label changes. Returns
-    (user labels, item labels) as (node, community).
+    items, then every item the most frequent label among its users. A node
+    keeps its label unless another one is more frequent (else ties go to the
+    smallest label), so each change adds to the edges whose ends agree, and
+    the rounds end by themselves. Returns (user labels, item labels) as (node,
+    community).
     """
-    items = edges.select("item").distinct()
-    item_labels = cut_lineage(items.select(F.col("item").alias("node"), F.col("item").alias("community")))
-
-    def vote(pairs: DataFrame, key: str) -> DataFrame:
-        counts = pairs.groupBy(key, "community").agg(F.count(F.lit(1)).alias("n"))
-        return counts.groupBy(key).agg(
-            F.min_by("community", F.struct((-F.col("n")).alias("n"), F.col("community"))).alias("community")
-        )
+    edges = cut_lineage(edges)
 
-    user_labels = None
-    released = None
-    for i in range(1, max_iter + 1):
-        user_labels = vote(edges.join(item_labels.withColumnRenamed("node", "item"), "item"), "user")
-        new_items = vote(edges.join(user_labels, "user"), "item").withColumnRenamed("item", "node")
-        new_items = cut_lineage(new_items) if i % checkpoint_every == 0 else new_items.persist()
-        changed = (
-            new_items.join(item_labels.withColumnRenamed("community", "old"), "node")
-            .agg(F.count_if(F.col("community") != F.col("old")))
-            .first()[0]
+    def vote(by: str, of: str, labels: DataFrame, current: DataFrame | None) -> DataFrame:
+        counts = (
+            edges.join(labels.withColumnRenamed("node", of), of)
+            .groupBy(F.col(by).alias("node"), "community")
+            .agg(F.count(F.lit(1)).alias("n"))
         )
-        # The returned user labels read the previous round's item labels, so
-        # only the round before that can be released.
-        if released is not None and released.is_cached:
-            released.unpersist()
-        released, item_labels = item_labels, new_items
-        if changed == 0:
-            break
-    user_labels = user_labels.withColumnRenamed("user", "node")
-    return user_labels, item_labels
+        if current is None:
+            counts = counts.withColumn("own", F.lit(None).cast("string"))
+        else:
+            counts = counts.join(current.withColumnRenamed("community", "own"), "node")
+        other = ~F.col("community").eqNullSafe(F.col("own"))
+        order = F.struct((-F.col("n")).alias("n"), other.alias("other"), F.col("community"))
+        first = counts.groupBy("node").agg(F.min(order).alias("first"), F.first("own").alias("own"))
+        return cut_lineage(first.select("node", F.col("first.community").alias("community"), "own"))
+
+    items = cut_lineage(edges.select(F.col("item").alias("node"), F.col("item").alias("community")).distinct())
+    users = None
+    while True:
+        users = vote("user", "item", items, users).drop("own")
+        voted = vote("item", "user", users, items)
+        items = voted.drop("own")
+        if voted.where("community != own").isEmpty():
+            return users, items

@@ -52,23 +52,19 @@ def recommend_items(facts: DataFrame, k: int = 10, actor_col: str = "login", ite
 def forecast_monthly(
     facts: DataFrame,
     horizon: int = 3,
-    history_months: int = 24,
     time_col: str = "starred_at",
     item_col: str = "starred_repo",
 ) -> DataFrame:
     """Per item: stars forecast for the ``horizon`` months after the calendar's end.
 
-    A least-squares line through the item's last ``history_months`` monthly
-    counts (quiet months as 0), fitted with ``regr_slope``/``regr_intercept``;
+    A least-squares line through all of the item's monthly counts since its
+    first star (quiet months as 0), fitted with ``regr_slope``/``regr_intercept``;
     forecasts are clipped at 0.
     """
     counts = monthly_counts(facts, time_col, item_col)
     rows = _month_rows(facts, counts, time_col, item_col, from_first_month=True, quiet_value=F.lit(0))
     idx = F.months_between("date_month", F.lit("2000-01-01").cast("date")).cast("int")
-    rows = rows.withColumn("x", idx)
-    last = F.max("x").over(Window.partitionBy(item_col))
-    recent = rows.withColumn("last_x", last).where(F.col("x") > F.col("last_x") - history_months)
-    model = recent.groupBy(item_col).agg(
+    model = rows.withColumn("x", idx).groupBy(item_col).agg(
         F.regr_slope("count_monthly", "x").alias("slope"),
         F.regr_intercept("count_monthly", "x").alias("intercept"),
         F.avg("count_monthly").alias("mean"),

@@ -70,13 +70,21 @@ def kept_pages(pages: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def explode_pages(pages: DataFrame, keys: Sequence[str], page_schema: T.ArrayType) -> DataFrame:
-    """One row per kept element: keys, page, item_index (0-based) and the parsed ``item``."""
+    """One row per kept element: keys, page, item_index (0-based) and the parsed ``item``.
+
+    Elements are parsed one by one, so an element that is no object has NULL
+    fields and does not affect its page.
+    """
     kept = kept_pages(pages, keys)
-    return kept.select(
+    elements = kept.select(
+        *keys, "page", F.posexplode(F.from_json("body", "array<string>")).alias("item_index", "element")
+    )
+    return elements.select(
         *keys,
         "page",
-        F.posexplode(F.from_json("body", page_schema)).alias("item_index", "item"),
-    ).withColumn("item_index", F.col("item_index").cast("int"))
+        F.col("item_index").cast("int").alias("item_index"),
+        F.from_json("element", page_schema.elementType).alias("item"),
+    )
 
 
 def star_page_items(star_pages: DataFrame) -> DataFrame:

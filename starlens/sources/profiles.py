@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starlens.functions import case_fold, is_json_object
+from starlens.functions import case_fold, is_json, is_json_object
 from starlens.schemas import USER
 
 PROFILE_COLUMNS = [
@@ -83,10 +83,6 @@ def fetch_audit(responses: DataFrame) -> DataFrame:
     )
 
 
-def _variant_type(v: Column, path: str) -> Column:
-    return F.schema_of_variant(F.try_variant_get(v, path, "variant"))
-
-
 def validation_failures(responses: DataFrame) -> DataFrame:
     """Status-200 responses whose body is unusable, with the first failing reason.
 
@@ -95,30 +91,23 @@ def validation_failures(responses: DataFrame) -> DataFrame:
     (equal to the requested login only under Unicode case folding),
     login_mismatch.
     """
-    ok = responses.where(F.col("status") == 200)
-    t = F.trim(F.col("body"), F.lit(" \t\r\n"))
-    v = F.try_parse_json("body")
-    truncated = (t.startswith("{") & ~t.endswith("}")) | (t.startswith("[") & ~t.endswith("]"))
-    login_type = _variant_type(v, "$.login")
-    id_type = _variant_type(v, "$.id")
-    integer_id = id_type.isin("TINYINT", "SMALLINT", "INT", "BIGINT") | id_type.rlike(r"^DECIMAL\(\d+,0\)$")
-    body_login = F.try_variant_get(v, "$.login", "string")
-    checked = ok.select(
+    fields = F.from_json("body", "login variant, id variant")
+    checked = responses.where(F.col("status") == 200).select(
         "login",
         "attempt",
         "body",
-        v.alias("v"),
-        truncated.alias("truncated"),
-        login_type.alias("login_type"),
-        integer_id.alias("integer_id"),
-        body_login.alias("body_login"),
+        is_json("body").alias("valid"),
+        is_json_object("body").alias("is_object"),
+        (F.schema_of_variant(fields["login"]) == "STRING").alias("has_login"),
+        F.from_json("body", "id bigint")["id"].isNotNull().alias("has_id"),
+        F.try_variant_get(fields["login"], "$", "string").alias("body_login"),
     )
     folded_equal = case_fold(F.col("body_login")) == case_fold(F.col("login"))
     reason = (
-        F.when(F.col("v").isNull() | F.col("truncated"), "invalid_json")
-        .when(F.try_variant_get("v", "$", "map<string,variant>").isNull(), "not_object")
-        .when(F.coalesce(F.col("login_type") != "STRING", F.lit(True)), "missing_login")
-        .when(~F.coalesce(F.col("integer_id"), F.lit(False)), "missing_id")
+        F.when(~F.col("valid"), "invalid_json")
+        .when(~F.col("is_object"), "not_object")
+        .when(~F.coalesce("has_login", F.lit(False)), "missing_login")
+        .when(~F.coalesce("has_id", F.lit(False)), "missing_id")
         .when(F.col("body_login") == F.col("login"), None)
         .when(folded_equal, "login_case_mismatch")
         .otherwise("login_mismatch")

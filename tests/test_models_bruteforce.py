@@ -33,7 +33,7 @@ def facts(spark):
     return spark.createDataFrame(rows, "starred_at timestamp, login string, starred_repo string")
 
 
-def _expected(facts_rows, horizon, history):
+def _expected(facts_rows, horizon):
     per_repo = {}
     # Every repository's history runs to the end of the global calendar, which
     # rows without a repository also extend.
@@ -51,7 +51,6 @@ def _expected(facts_rows, horizon, history):
         while (y, m) <= last:
             months.append((y, m))
             y, m = (y + 1, 1) if m == 12 else (y, m + 1)
-        months = months[-history:]
         xs = np.array([(y - 2000) * 12 + (m - 1) for y, m in months], dtype=float)
         ys = np.array([counts.get(k, 0) for k in months], dtype=float)
         for step in range(1, horizon + 1):
@@ -69,27 +68,25 @@ def _expected(facts_rows, horizon, history):
 def test_forecast_matches_least_squares(spark, facts):
     got = {
         (r["starred_repo"], r["date_month"]): (r["forecast_stars"], r["history_months"])
-        for r in models.forecast_monthly(facts, horizon=3, history_months=24).collect()
+        for r in models.forecast_monthly(facts, horizon=3).collect()
     }
-    want = _expected(facts.collect(), 3, 24)
+    want = _expected(facts.collect(), 3)
     assert got.keys() == want.keys()
     for key, (value, n) in want.items():
         assert got[key][1] == n
         assert got[key][0] == pytest.approx(value, abs=1e-6)
 
 
-def test_forecast_uses_only_recent_history(spark, facts):
-    got = {
-        (r["starred_repo"], r["date_month"]): r["forecast_stars"]
-        for r in models.forecast_monthly(facts, horizon=2, history_months=2).collect()
-    }
-    want = _expected(facts.collect(), 2, 2)
-    assert got.keys() == want.keys()
-    for key, (value, _) in want.items():
-        assert got[key] == pytest.approx(value, abs=1e-6)
+def test_forecast_uses_the_whole_history(spark):
+    rows = [(_ts(2015 + m // 12, 1 + m % 12, 1), f"u{k}", "a/grown") for m in range(60) for k in range(m // 10 + 1)]
+    facts = spark.createDataFrame(rows, "starred_at timestamp, login string, starred_repo string")
+    got = models.forecast_monthly(facts, horizon=1).first()
+    (value, months), = _expected(facts.collect(), 1).values()
+    assert (got["history_months"], months) == (60, 60)
+    assert got["forecast_stars"] == pytest.approx(value, abs=1e-6)
 
 
-def _propagate(edges, max_iter=10):
+def _propagate(edges):
     items = sorted({i for _, i in edges})
     item_label = {i: i for i in items}
     users_of, items_of = {}, {}
@@ -97,15 +94,14 @@ def _propagate(edges, max_iter=10):
         items_of.setdefault(u, set()).add(i)
         users_of.setdefault(i, set()).add(u)
 
-    def vote(labels):
+    def vote(labels, own):
         counts = Counter(labels)
-        best = max(counts.values())
-        return min(label for label, c in counts.items() if c == best)
+        return min(counts, key=lambda label: (-counts[label], label != own, label))
 
     user_label = {}
-    for _ in range(max_iter):
-        user_label = {u: vote([item_label[i] for i in its]) for u, its in items_of.items()}
-        new_items = {i: vote([user_label[u] for u in us]) for i, us in users_of.items()}
+    while True:
+        user_label = {u: vote([item_label[i] for i in its], user_label.get(u)) for u, its in items_of.items()}
+        new_items = {i: vote([user_label[u] for u in us], item_label[i]) for i, us in users_of.items()}
         changed = new_items != item_label
         item_label = new_items
         if not changed:
@@ -132,3 +128,14 @@ def test_label_propagation_matches_python(spark):
     assert got_items["z/alone"] == "z/alone"
     assert got_users["ann"] == got_users["bob"] == got_users["cat"]
     assert got_users["dan"] == got_users["eve"] == got_users["fay"]
+
+
+def test_components_of_a_long_chain(spark):
+    chain = spark.range(300).selectExpr("id as src", "id + 1 as dst")
+    others = spark.createDataFrame([(900, 901), (901, 900), (950, 950)], "src bigint, dst bigint")
+    got = {r["node"]: r["component"] for r in graph.connected_components(chain.unionByName(others)).collect()}
+    assert got == {**{i: 0 for i in range(301)}, 900: 900, 901: 900}
+
+
+def test_components_without_edges(spark):
+    assert graph.connected_components(spark.createDataFrame([], "src string, dst string")).collect() == []
