@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlens.llm.text import field_type, mixed, text_blocks, texts_of, utf8_blocks, word_codes, word_spans
-from starlens.llm.tokens import WordEncoder
+from starlens.llm.tokens import word_encoder
 
 DIMENSIONS = 3
 BITS = 10
@@ -109,7 +109,7 @@ def pack(
             )
 
     def lay_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(content.value)
+        encoder = word_encoder(content.value)
         first = TaskContext.get().partitionId() << 40
         held: list[list] = []
 

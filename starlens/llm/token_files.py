@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlens.llm.text import field_type, text_blocks, texts_of
-from starlens.llm.tokens import WordEncoder
+from starlens.llm.tokens import word_encoder
 from starlens.session import work_path
 
 #: For each control byte, the lengths of its four numbers.
@@ -67,7 +67,7 @@ def write_token_files(
     content = spark.sparkContext.broadcast(tokenizer)
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(content.value)
+        encoder = word_encoder(content.value)
         end = np.array([end_id], encoder.dtype).tobytes()
         part, start = TaskContext.get().partitionId(), 0
         for batch in batches:
@@ -88,7 +88,7 @@ def write_token_files(
                 start += sum(lengths)
 
     columns = f"part int, start bigint, doc_ids array<{kind}>, lengths array<bigint>"
-    encoder = WordEncoder(tokenizer)
+    encoder = word_encoder(tokenizer)
     size, dtype = encoder.size, encoder.dtype
     ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
     raw_path = work_path(spark, "token-ids")

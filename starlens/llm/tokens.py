@@ -2,9 +2,9 @@
 
 Such a tokenizer splits a text before it merges anything, and it always splits
 before a space that follows a word. So a text's ids are those of its words,
-each with its leading space, end to end. The tokenizer library encodes every
-distinct word once per task and cache filling, which is several times faster
-than encoding running text.
+each with its leading space, end to end. The tokenizer library encodes
+each word when it is first seen, which is several times faster than encoding
+running text. A worker process keeps its words from task to task.
 """
 
 from __future__ import annotations
@@ -12,12 +12,13 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Words remembered at a time, about 200 bytes each.
-CACHE_WORDS = 600_000
+#: Words remembered at a time, about 200 bytes each. As many older ones are kept while they are in use.
+CACHE_WORDS = 250_000
 #: Words that are encoded in one call.
 CALL_WORDS = 500
 
@@ -45,6 +46,7 @@ class WordEncoder:
         self._spaced = np.zeros(self.size, dtype=bool)
         self._spaced[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
         self._words: dict[str, bytes | None] = {}
+        self._older: dict[str, bytes | None] = {}
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -52,6 +54,9 @@ class WordEncoder:
 
     def _learn(self, words: set[str]) -> None:
         """Words that are empty or end in white space may merge with what follows; they get None."""
+        again = words.intersection(self._older)
+        self._words.update(zip(again, map(self._older.__getitem__, again)))
+        words -= again
         new = [w for w in words if w and not w[-1].isspace()]
         self._words.update(dict.fromkeys(words))
         calls = [" " + " ".join(new[i : i + CALL_WORDS]) for i in range(0, len(new), CALL_WORDS)]
@@ -63,7 +68,7 @@ class WordEncoder:
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text."""
         if len(self._words) > CACHE_WORDS:
-            self._words.clear()
+            self._words, self._older = {}, self._words
         split = [t.split(" ") for t in texts]
         self._learn(set().union(*(words[1:] for words in split)).difference(self._words))
         firsts = self._ids([words[0] for words in split])
@@ -75,3 +80,9 @@ class WordEncoder:
                 yield first.tobytes() + b"".join(map(known, words[1:]))
             except TypeError:  # white space next to white space
                 yield self._ids([text])[0].tobytes()
+
+
+@lru_cache(maxsize=1)
+def word_encoder(content: str) -> WordEncoder:
+    """The encoder for a tokenizer file's content, kept by the process."""
+    return WordEncoder(content)
