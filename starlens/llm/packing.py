@@ -132,7 +132,7 @@ def pack(
         for batch in batches:
             doc_type = batch.column(0).type
             rows = batch.column(1).to_pylist()
-            for i, j in text_blocks(rows):
+            for i, j in text_blocks(rows, 1 << 22):
                 for doc, raw in zip(batch.column(0).slice(i, j - i), encoder.encode(rows[i:j])):
                     ids = np.append(np.frombuffer(raw, encoder.dtype), encoder.dtype.type(end_id))
                     held.append([doc, len(ids), 0, ids])

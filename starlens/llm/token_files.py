@@ -72,7 +72,7 @@ def write_token_files(
         part, start = TaskContext.get().partitionId(), 0
         for batch in batches:
             rows = batch.column(1).to_pylist()
-            for i, j in text_blocks(rows):
+            for i, j in text_blocks(rows, 1 << 22):
                 ids = [x + end for x in encoder.encode(rows[i:j])]
                 lengths = [len(x) // encoder.dtype.itemsize for x in ids]
                 yield pa.RecordBatch.from_arrays(

@@ -18,7 +18,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Words remembered at a time, about 200 bytes each. As many older ones are kept while they are in use.
-CACHE_WORDS = 250_000
+CACHE_WORDS = 500_000
 #: Words that are encoded in one call.
 CALL_WORDS = 500
 
@@ -38,6 +38,8 @@ class WordEncoder:
     """Encodes texts to little-endian ids of type ``dtype``; special tokens in a text are ordinary text."""
 
     def __init__(self, content: str):
+        # Tasks already run side by side; threads of their own would only compete.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(content)
         self._tokenizer.encode_special_tokens = True
         vocabulary = self._tokenizer.get_vocab()
