@@ -37,44 +37,35 @@ def star_sessions(
         F.unix_micros(time_col).alias("us"),
     ).withColumn("bucket", F.floor(F.col("us") / F.lit(bucket_seconds * MICROS)))
 
-    # Last instant of the previous active bucket, per (login, bucket).
-    wb = Window.partitionBy("login").orderBy("bucket")
-    buckets = (
-        rows.groupBy("login", "bucket")
-        .agg(F.max("us").alias("last_us"))
-        .withColumn("prev_last_us", F.lag("last_us").over(wb))
-        .select("login", "bucket", "prev_last_us")
-    )
+    # Runs of rows within one bucket. At most bucket_seconds / gap_seconds of them fit into a bucket.
     wr = Window.partitionBy("login", "bucket").orderBy("us")
-    flagged = (
-        rows.join(buckets, ["login", "bucket"])
-        .withColumn("prev_us", F.coalesce(F.lag("us").over(wr), F.col("prev_last_us")))
-        .withColumn("new", F.col("prev_us").isNull() | ((F.col("us") - F.col("prev_us")) > F.lit(gap)))
-        .withColumn(
-            "start_in_bucket",
-            F.last(F.when(F.col("new"), F.col("us")), ignorenulls=True).over(
-                wr.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-            ),
+    apart = F.coalesce(F.col("us") - F.lag("us").over(wr) > gap, F.lit(False))
+    runs = (
+        rows.withColumn("apart", apart.cast("int"))
+        .withColumn("run", F.sum("apart").over(wr))
+        .groupBy("login", "bucket", "run")
+        .agg(
+            F.min("us").alias("start_us"),
+            F.max("us").alias("end_us"),
+            F.count(F.lit(1)).alias("stars"),
+            F.collect_set("item").alias("items"),
         )
     )
-    # For rows continuing a session begun in an earlier bucket: that session's start.
-    carried = (
-        flagged.groupBy("login", "bucket")
-        .agg(F.max(F.when(F.col("new"), F.col("us"))).alias("last_start"))
-        .withColumn(
-            "carried_start",
-            F.last("last_start", ignorenulls=True).over(wb.rowsBetween(Window.unboundedPreceding, -1)),
+    # Runs that continue across a bucket border form one session.
+    wl = Window.partitionBy("login").orderBy("start_us")
+    new = F.coalesce(F.col("start_us") - F.lag("end_us").over(wl) > gap, F.lit(True))
+    sessions = (
+        runs.withColumn("new", new.cast("int"))
+        .withColumn("session", F.sum("new").over(wl))
+        .groupBy("login", "session")
+        .agg(
+            F.min("start_us").alias("start_us"),
+            F.max("end_us").alias("end_us"),
+            F.sum("stars").alias("stars"),
+            F.size(F.array_distinct(F.flatten(F.collect_list("items")))).alias("repos"),
         )
-        .select("login", "bucket", "carried_start")
-    )
-    starts = flagged.join(carried, ["login", "bucket"]).withColumn(
-        "start_us", F.coalesce("start_in_bucket", "carried_start")
     )
-    return starts.groupBy("login", "start_us").agg(
-        F.max("us").alias("end_us"),
-        F.count(F.lit(1)).alias("stars"),
-        F.count_distinct("item").cast("int").alias("repos"),
-    ).select(
+    return sessions.select(
         F.col("login").alias(actor_col),
         F.timestamp_micros("start_us").alias("session_start"),
         F.timestamp_micros("end_us").alias("session_end"),

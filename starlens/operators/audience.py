@@ -148,20 +148,23 @@ def pairwise_overlap_sketch(
     """Estimated shared users for every pair of watched items, from per-item sketches.
 
     Pairs range over the watchlist, a hand-maintained list, so its square is
-    small; the facts are reduced to one sketch per watched item first.
+    small; the facts are reduced to one sketch per watched item first. Names
+    are numbered and paired by number, and only then joined with the sketches.
     """
     watched = watched_repos(watchlist, item_col)
     sketches = audience_sketches(facts.join(watched, item_col, "left_semi"), lg_k, actor_col, item_col)
-    w = watched.join(sketches, item_col, "left")
-    a = w.select(F.col(item_col).alias("repo_a"), F.col("sketch").alias("sk_a"))
-    b = w.select(F.col(item_col).alias("repo_b"), F.col("sketch").alias("sk_b"))
+    numbered = watched.select(F.col(item_col).alias("repo_a"), F.row_number().over(Window.orderBy(item_col)).alias("i"))
+    later = numbered.where("i > 1").select(F.col("repo_a").alias("repo_b"), F.explode(F.sequence(F.lit(1), F.col("i") - 1)).alias("i"))
+    pairs = (
+        numbered.join(later, "i")
+        .join(sketches.select(F.col(item_col).alias("repo_a"), F.col("sketch").alias("sk_a")), "repo_a", "left")
+        .join(sketches.select(F.col(item_col).alias("repo_b"), F.col("sketch").alias("sk_b")), "repo_b", "left")
+    )
     est = F.when(
         F.col("sk_a").isNotNull() & F.col("sk_b").isNotNull(),
         F.theta_sketch_estimate(F.theta_intersection("sk_a", "sk_b")),
     )
-    return a.join(b, F.col("repo_a") < F.col("repo_b")).select(
-        "repo_a", "repo_b", F.coalesce(est, F.lit(0)).cast("bigint").alias("shared_estimate")
-    )
+    return pairs.select("repo_a", "repo_b", F.coalesce(est, F.lit(0)).cast("bigint").alias("shared_estimate"))
 
 
 def exclusive_stargazers(

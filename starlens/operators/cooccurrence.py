@@ -10,8 +10,8 @@ user alone could emit millions. Instead:
 * each (user block, item group a, item group b) tile is one pandas task that
   builds the two dense incidence matrices and multiplies them with numpy.
 
-Each input row is copied once per item group (one copy when the items fit one
-group). Only the pre-aggregated per-tile pair counts are shuffled, and the
+Each input row is copied once per item group that its user has items in (one
+copy when the items fit one group). Only the pre-aggregated per-tile pair counts are shuffled, and the
 final ``groupBy(item_a, item_b).sum`` adds them up. Memory per task is bounded
 by users_per_block x 2 x items_per_group, whatever the skew of users or items.
 """
@@ -52,8 +52,12 @@ def _block_counts(
     return max(1, math.ceil(n_users / users_per_block)), max(1, math.ceil(n_items / items_per_group))
 
 
-def _tiles(df: DataFrame, user_col: str, item_col: str, blocks: int, groups: int) -> tuple[DataFrame, int]:
-    """Assign every row to its tiles: (ub, ga, gb, g, user, item, value...)."""
+def _tiles(df: DataFrame, user_col: str, item_col: str, blocks: int, groups: int) -> DataFrame:
+    """Assign every row to its tiles: (ub, ga, gb, g, user, item, value...).
+
+    A pair of a user's items only meets in tiles of groups that the user has
+    items in, so a row is copied to those alone.
+    """
     g = F.pmod(F.xxhash64(F.col(item_col)), F.lit(groups)).cast("int")
     out = df.withColumns(
         {
@@ -62,11 +66,11 @@ def _tiles(df: DataFrame, user_col: str, item_col: str, blocks: int, groups: int
         }
     )
     if groups > 1:
-        out = out.withColumn("h", F.explode(F.sequence(F.lit(0), F.lit(groups - 1))))
+        out = out.join(out.select(user_col, F.col("g").alias("h")).distinct(), user_col)
         out = out.withColumns({"ga": F.least("g", "h"), "gb": F.greatest("g", "h")}).drop("h")
     else:
         out = out.withColumns({"ga": F.lit(0), "gb": F.lit(0)})
-    return out, groups
+    return out
 
 
 def _matrix(pdf: pd.DataFrame, users: pd.Index, items: np.ndarray, value: str | None) -> np.ndarray:
@@ -100,7 +104,7 @@ def shared_users(
     blocks, groups = _block_counts(
         pairs if sizing is None else sizing, user_col, item_col, users_per_block, items_per_group
     )
-    tiled, _ = _tiles(pairs.select(user_col, item_col), user_col, item_col, blocks, groups)
+    tiled = _tiles(pairs.select(user_col, item_col), user_col, item_col, blocks, groups)
     tiled = tiled.select(
         "ub", "ga", "gb", "g", F.col(user_col).alias("user"), F.col(item_col).alias("item")
     )
@@ -150,7 +154,7 @@ def ordered_first_counts(
         F.col(item_col).alias("item"),
         F.unix_micros(F.col(time_col)).cast("double").alias("t"),
     )
-    tiled, _ = _tiles(src, "user", "item", blocks, groups)
+    tiled = _tiles(src, "user", "item", blocks, groups)
     tiled = tiled.select("ub", "ga", "gb", "g", "user", "item", "t")
 
     def tile(pdf: pd.DataFrame) -> pd.DataFrame:

@@ -64,7 +64,10 @@ def merged_table(current: DataFrame | None, stars: DataFrame, states: DataFrame)
             .agg(
                 F.min("first_crawl_id").alias("first_crawl_id"),
                 F.max("last_crawl_id").alias("last_crawl_id"),
-                F.max_by("starred_at", "last_crawl_id").alias("starred_at"),
+                # A crawl merged in parts may list a pair twice; the earliest star counts, as within one part.
+                F.min_by(
+                    "starred_at", F.struct(-F.col("last_crawl_id"), F.col("starred_at").isNull(), F.col("starred_at"))
+                ).alias("starred_at"),
             )
         )
         latest = (

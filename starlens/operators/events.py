@@ -189,7 +189,3 @@ def union_sources(*dfs: DataFrame) -> DataFrame:
     for d in dfs[1:]:
         out = out.unionByName(d, allowMissingColumns=True)
     return out
-
-
-def clean_text(c: str) -> Column:
-    return drop_line_feeds(F.col(c)).alias(c)

@@ -153,20 +153,21 @@ def cumulative_stars(
     return out.select("date_month", item_col, "sum_cume").orderBy("date_month", item_col)
 
 
-def cumulative_from_monthly(monthly_all: DataFrame, item_col: str = "starred_repo") -> DataFrame:
-    """Dense running totals from a maintained (date_month, item, count_monthly) table.
+def fill_quiet_months(totals: DataFrame, item_col: str = "starred_repo") -> DataFrame:
+    """Dense running totals from a maintained (date_month, item, count_monthly, sum_cume) table of starred months.
 
-    ``monthly_all`` keeps the NULL-item group, whose months still extend the
+    ``totals`` keeps the NULL-item group, whose months still extend the
     calendar. Same result as ``cumulative_stars(facts, fill="all")``.
     """
-    b = monthly_all.select(F.struct(F.min("date_month").alias("lo"), F.max("date_month").alias("hi"))).scalar()
-    counts = monthly_all.where(F.col(item_col).isNotNull())
+    b = totals.select(F.struct(F.min("date_month").alias("lo"), F.max("date_month").alias("hi"))).scalar()
+    starred = totals.where(F.col(item_col).isNotNull()).select(
+        "date_month", item_col, F.col("sum_cume").alias("count_monthly")
+    )
     rows = _month_rows(
-        monthly_all, counts, "date_month", item_col, from_first_month=False, quiet_value=F.lit(0),
+        totals, starred, "date_month", item_col, from_first_month=False, quiet_value=F.col("count_monthly"),
         bounds=(b.getField("lo"), b.getField("hi")),
     )
-    out = _running_total(rows, item_col, "count_monthly", "sum_cume")
-    return out.select("date_month", item_col, "sum_cume").orderBy("date_month", item_col)
+    return rows.select("date_month", item_col, F.col("count_monthly").alias("sum_cume")).orderBy("date_month", item_col)
 
 
 def time_bounds(facts: DataFrame, time_col: str = "starred_at") -> DataFrame:

@@ -1,7 +1,7 @@
 """Profile and event jobs: enrichment, contacts, flattening, loading, validation.
 
 Each job takes ``(spark, folder)`` and returns a lazy DataFrame; ``run_*``
-functions are the write-side entry points used by the command line.
+functions are the write-side entry points of the batch jobs.
 """
 
 from __future__ import annotations
@@ -365,12 +365,23 @@ def run_contacts_export(spark: SparkSession, events_path: str, responses_path: s
     write_contacts_csv(ev.contacts(ev.enrich_with_profiles(events, profiles)), out_path)
 
 
-def run_load_facts(spark: SparkSession, events_path: str, out_path: str) -> None:
-    """Load JSON-lines star events into the fact table; rows without starred_at are set aside."""
+def run_load_facts(spark: SparkSession, events_path: str, out_path: str) -> int:
+    """Load JSON-lines star events into the fact table.
+
+    Rows without starred_at are set aside in ``<out>/quarantine``; returns how many there are.
+    """
     events = read_events_jsonl(spark, events_path)
     facts, set_aside = ev.load_facts(events)
     write_table(facts, f"{out_path}/star_facts")
     write_jsonl(set_aside, f"{out_path}/quarantine")
+    return set_aside.count()
+
+
+def run_watchlist_events(spark: SparkSession, events_path: str, watchlist_path: str, out_path: str) -> None:
+    """Write the facts of watched repositories, and the watchlist entries skipped as invalid."""
+    entries = spark.read.parquet(watchlist_path)
+    write_table(ev.to_facts(ev.restrict_to_watchlist(read_events_jsonl(spark, events_path), entries)), f"{out_path}/events")
+    write_table(ev.validate_watchlist(entries).where("not valid").select("starred_repo"), f"{out_path}/invalid_entries")
 
 
 def run_parse_profiles(spark: SparkSession, responses_path: str, out_path: str) -> None:

@@ -79,15 +79,6 @@ STARRED_ITEM = T.StructType(
 )
 STARRED_PAGE = T.ArrayType(STARRED_ITEM, True)
 
-# The flat fact table used for analysis.
-STAR_FACT = T.StructType(
-    [
-        T.StructField("starred_at", T.TimestampType(), True),
-        T.StructField("login", T.StringType(), True),
-        T.StructField("starred_repo", T.StringType(), True),
-    ]
-)
-
 # Columns of a contact-list row, in export order.
 CONTACT_COLUMNS = [
     "starred_at",

@@ -105,6 +105,27 @@ def star_page_items(star_pages: DataFrame) -> DataFrame:
     )
 
 
+def parsed_star_pages(star_pages: DataFrame) -> DataFrame:
+    """Stop pages and readable pages by themselves, each parsed once: listing, page, is_stop, items.
+
+    ``items`` holds (starred_at, login, user_id) of every element. Which pages
+    count is left to the reader, so this works on pages that arrive one by one.
+    """
+    element = STARGAZER_PAGE.elementType
+
+    def star(text: Column) -> Column:
+        item = F.from_json(text, element)
+        return F.struct(item["starred_at"].alias("starred_at"), item["user"]["login"].alias("login"), item["user"]["id"].alias("user_id"))
+
+    readable = (F.col("status") == 200) & is_json_array("body")
+    return star_pages.where(_stop_condition() | readable).select(
+        *STAR_LISTING,
+        "page",
+        _stop_condition().alias("is_stop"),
+        F.when(readable, F.transform(F.from_json("body", "array<string>"), star)).alias("items"),
+    )
+
+
 def ingest_star_pages(star_pages: DataFrame) -> DataFrame:
     """(crawl_id, starred_repo, page, item_index, starred_at, login, user_id) per listed star."""
     return star_page_items(star_pages).select(

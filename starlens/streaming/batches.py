@@ -1,110 +1,38 @@
-"""Exactly-once outputs for ``foreachBatch`` streams, without a table format.
+"""Keyed tables maintained by ``foreachBatch`` streams, without a table format.
 
-A micro-batch may run again after a failure (same batch id, same input). Each
-run writes its output to a fresh folder ``data/<batch id>-<token>`` and only
-then appends a commit record ``(batch_id, path)`` to ``commits/``. Readers
-use one committed folder per batch id; folders without a commit (a run that
-died midway) are never read. Nothing is overwritten or deleted, so a replay or
-a restart cannot lose or double rows.
+Every micro-batch appends the new values of the keys it changed, labelled with
+its batch id; the table is the newest value of each key. A batch may run again
+after a failure (same id, same input, same state), which appends the same
+values once more and so changes nothing. A batch's work follows the keys it
+changed, and nothing is overwritten, deleted or listed on the driver.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-COMMIT_SCHEMA = T.StructType(
-    [T.StructField("batch_id", T.LongType(), False), T.StructField("path", T.StringType(), False)]
-)
+BATCH = "batch_id"
 
 
-class BatchLog:
-    """Committed per-batch outputs below ``root``."""
+class ChangeLog:
+    """The table below ``path`` with the columns of ``schema``, one row per ``keys``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType, keys: list[str]):
         self.spark = spark
-        self.root = root.rstrip("/")
-
-    @property
-    def commits_path(self) -> str:
-        return f"{self.root}/commits"
-
-    def write(
-        self,
-        df: DataFrame,
-        batch_id: int,
-        writer: Callable[[DataFrame, str], None] | None = None,
-    ) -> str:
-        """Write ``df`` as the output of ``batch_id`` and commit it; returns its folder."""
-        path = f"{self.root}/data/{int(batch_id):012d}-{uuid.uuid4().hex}"
-        if writer is None:
-            df.write.parquet(path)
-        else:
-            writer(df, path)
-        record = self.spark.createDataFrame([(int(batch_id), path)], COMMIT_SCHEMA)
-        record.coalesce(1).write.mode("append").json(self.commits_path)
-        return path
-
-    def committed(self, before: int | None = None) -> list[tuple[int, str]]:
-        """(batch_id, path) per committed batch, in batch order; one path per batch id."""
-        try:
-            log = self.spark.read.schema(COMMIT_SCHEMA).json(self.commits_path)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return []
-            raise
-        if before is not None:
-            log = log.where(F.col("batch_id") < before)
-        rows = log.groupBy("batch_id").agg(F.min("path").alias("path")).orderBy("batch_id").collect()
-        return [(r["batch_id"], r["path"]) for r in rows]
-
-    def latest(self, before: int | None = None) -> str | None:
-        done = self.committed(before)
-        return done[-1][1] if done else None
-
-    def read_all(self, schema: T.StructType, before: int | None = None) -> DataFrame:
-        """The union of all committed batch outputs (empty when there are none)."""
-        paths = [p for _, p in self.committed(before)]
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*paths)
-
-
-class SnapshotTable:
-    """A small keyed table maintained by a stream: every batch commits a full new version.
-
-    Suited to aggregates whose size follows the key space (months x
-    repositories), not the event volume.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
-        self.log = BatchLog(spark, root)
+        self.path = path
         self.schema = schema
-        self.spark = spark
+        self.keys = keys
 
-    def current(self, before: int | None = None) -> DataFrame | None:
-        path = self.log.latest(before)
-        return None if path is None else self.spark.read.schema(self.schema).parquet(path)
+    def append(self, changed: DataFrame, batch_id: int) -> None:
+        """Add the new values of the keys that ``batch_id`` changed."""
+        labelled = changed.select(*self.schema.fieldNames(), F.lit(batch_id).cast("long").alias(BATCH))
+        labelled.write.mode("append").parquet(self.path)
 
     def read(self) -> DataFrame:
-        cur = self.current()
-        return cur if cur is not None else self.spark.createDataFrame([], self.schema)
-
-    def upsert(self, updates: DataFrame, keys: list[str], batch_id: int) -> None:
-        """New version = previous version with the updated keys replaced."""
-        prev = self.current(before=batch_id)
-        if prev is None:
-            merged = updates
-        else:
-            # Keys may hold NULL (e.g. the NULL-repository group), so match null-safely.
-            u = updates.select(*[F.col(k).alias(f"_u_{k}") for k in keys])
-            cond = None
-            for k in keys:
-                c = F.col(k).eqNullSafe(F.col(f"_u_{k}"))
-                cond = c if cond is None else cond & c
-            merged = prev.join(u, cond, "left_anti").unionByName(updates.select(*prev.columns))
-        self.log.write(merged.select(*self.schema.fieldNames()), batch_id)
+        """The newest value of every key. The folder exists once a batch has run."""
+        stored = T.StructType([*self.schema.fields, T.StructField(BATCH, T.LongType())])
+        values = F.struct(*[c for c in self.schema.fieldNames() if c not in self.keys])
+        newest = self.spark.read.schema(stored).parquet(self.path).groupBy(*self.keys).agg(F.max_by(values, BATCH).alias("v"))
+        return newest.select(*self.keys, "v.*").select(*self.schema.fieldNames())

@@ -1,67 +1,25 @@
 """Incremental, restartable ingestion of saved stargazer pages.
 
 Pages arrive in any order. Whether a page's elements count depends on the
-listing's stop page, which may arrive later, so a listing's events are not
-final until all its pages are in. Each micro-batch therefore:
-
-1. commits its raw pages, sorted by listing, to a page log (the crawl_id
-   filter on later reads skips row groups by their min/max statistics);
-2. recomputes the events of every listing it touched from all committed
-   pages of those listings (copies of a page counted once), with the same
-   operator as batch ingestion;
-3. commits them as a new *version* of those listings, plus one marker row
-   per listing so that a listing whose events all disappear (its stop page
-   arrived late) is still versioned.
-
-Readers take, per listing, the rows of its latest version. Nothing is
-deleted or overwritten: replays after a failure write another folder for the
-same batch id and readers use one per batch id, so no element is lost or
-doubled. Once every page has arrived the result equals batch ingestion.
+listing's stop page, which may arrive later. So the stream parses each page
+once, when it arrives, and appends its elements, or the mark that it is a stop
+page, to a Parquet table; the file sink's own log makes that exactly-once across
+restarts. Readers take the smallest stop page of each listing and leave out
+what lies at or after it. Once every page has arrived, the result equals batch
+ingestion.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from starlens.session import work_path
 from starlens.sources import pages as pg
 from starlens.sources.tables import table_path
-from starlens.streaming.batches import BatchLog
 from starlens.streaming.jobs import _await, _trigger, stream_source
 
 LISTING = list(pg.STAR_LISTING)
-EVENT_COLUMNS = ["crawl_id", "starred_repo", "page", "item_index", "starred_at", "login", "user_id"]
-
-EVENT_LOG_SCHEMA = T.StructType(
-    [
-        T.StructField("crawl_id", T.LongType(), True),
-        T.StructField("owner", T.StringType(), True),
-        T.StructField("repo", T.StringType(), True),
-        T.StructField("version", T.LongType(), True),
-        T.StructField("is_marker", T.BooleanType(), True),
-        T.StructField("starred_repo", T.StringType(), True),
-        T.StructField("page", T.IntegerType(), True),
-        T.StructField("item_index", T.IntegerType(), True),
-        T.StructField("starred_at", T.TimestampType(), True),
-        T.StructField("login", T.StringType(), True),
-        T.StructField("user_id", T.LongType(), True),
-    ]
-)
-
-
-def _listing_events(pages: DataFrame) -> DataFrame:
-    items = pg.star_page_items(pages)
-    return items.select(
-        *LISTING,
-        "starred_repo",
-        "page",
-        "item_index",
-        "starred_at",
-        F.col("user.login").alias("login"),
-        F.col("user.id").alias("user_id"),
-    )
 
 
 def run_resumable_page_ingestion(
@@ -71,34 +29,29 @@ def run_resumable_page_ingestion(
 
     Restarting with the same ``out_path`` resumes from the checkpoint.
     """
-    source = stream_source(spark, pages_path, files_per_batch)
-    page_schema = source.schema
-    page_log = BatchLog(spark, f"{out_path}/pages")
-    event_log = BatchLog(spark, f"{out_path}/events")
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        page_log.write(batch.sortWithinPartitions("crawl_id", "owner", "repo", "page"), batch_id)
-        keys = batch.select(*LISTING).distinct()
-        crawls = [r[0] for r in batch.select("crawl_id").distinct().collect()]
-        if not crawls:
-            return
-        seen = page_log.read_all(page_schema, before=batch_id + 1).where(F.col("crawl_id").isin(crawls))
-        affected = seen.join(keys, LISTING, "left_semi").dropDuplicates([*LISTING, "page"])
-        version = F.lit(int(batch_id)).cast("long")
-        rows = _listing_events(affected).withColumns({"version": version, "is_marker": F.lit(False)})
-        markers = keys.withColumns({"version": version, "is_marker": F.lit(True)})
-        out = rows.unionByName(markers, allowMissingColumns=True).select(*EVENT_LOG_SCHEMA.fieldNames())
-        event_log.write(out, batch_id)
-
-    w = source.writeStream.option("checkpointLocation", f"{out_path}/_checkpoint").foreachBatch(process)
+    w = (
+        pg.parsed_star_pages(stream_source(spark, pages_path, files_per_batch))
+        .writeStream.format("parquet")
+        .option("checkpointLocation", f"{out_path}/_checkpoint")
+        .option("path", f"{out_path}/pages")
+        .outputMode("append")
+    )
     return _trigger(w, once).start()
 
 
 def read_ingested_events(spark: SparkSession, out_path: str) -> DataFrame:
-    """The current events table: per listing, the rows of its latest version."""
-    log = BatchLog(spark, f"{out_path}/events").read_all(EVENT_LOG_SCHEMA)
-    latest = log.groupBy(*LISTING).agg(F.max("version").alias("version"))
-    return log.join(latest, [*LISTING, "version"]).where(~F.col("is_marker")).select(*EVENT_COLUMNS)
+    """The current events: the elements of every page before its listing's stop page, copies of a page counted once."""
+    pages = spark.read.parquet(f"{out_path}/pages")
+    stops = pages.where("is_stop").groupBy(*LISTING).agg(F.min("page").alias("stop_page"))
+    kept = (
+        pages.where("not is_stop")
+        .dropDuplicates([*LISTING, "page"])
+        .join(stops, LISTING, "left")
+        .where("stop_page IS NULL OR page < stop_page")
+    )
+    return kept.select(
+        "crawl_id", F.concat("owner", F.lit("/"), "repo").alias("starred_repo"), "page", F.posexplode("items").alias("item_index", "item")
+    ).select("crawl_id", "starred_repo", "page", "item_index", "item.starred_at", "item.login", "item.user_id")
 
 
 def resume_page_ingestion(spark: SparkSession, folder: str) -> DataFrame:
