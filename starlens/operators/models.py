@@ -7,6 +7,7 @@ forecasts; model fitting uses Spark's own aggregate functions.
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -82,3 +83,39 @@ def forecast_monthly(
         F.greatest(fit, F.lit(0.0)).alias("forecast_stars"),
         F.col("n_months").cast("int").alias("history_months"),
     )
+
+
+def association_rules(
+    facts: DataFrame,
+    min_support: float = 0.05,
+    min_confidence: float = 0.5,
+    actor_col: str = "login",
+    item_col: str = "starred_repo",
+) -> DataFrame:
+    """Rules "who starred these also starred that": (antecedent, consequent, users, confidence, lift).
+
+    Frequent sets come from Spark's parallel FP-growth. Only items that meet the
+    support bound by themselves enter a user's basket, which loses no rule and
+    keeps baskets short; users without such an item still count as users.
+    """
+    pairs = audience_pairs(facts, actor_col, item_col)
+    users = pairs.select(actor_col).distinct().count()
+    frequent = (
+        pairs.groupBy(F.col(item_col).alias("frequent"))
+        .agg(F.count(F.lit(1)).alias("n"))
+        .where(F.col("n") >= min_support * users)
+        .select("frequent")
+    )
+    baskets = (
+        pairs.join(frequent, F.col(item_col) == F.col("frequent"), "left")
+        .groupBy(actor_col)
+        .agg(F.collect_set("frequent").alias("items"))
+    )
+    rules = FPGrowth(minSupport=min_support, minConfidence=min_confidence).fit(baskets).associationRules
+    return rules.select(
+        F.array_sort("antecedent").alias("antecedent"),
+        F.col("consequent")[0].alias("consequent"),
+        F.round(F.col("support") * users).cast("bigint").alias("users"),
+        "confidence",
+        "lift",
+    )
