@@ -140,6 +140,14 @@ def test_plan_has_no_cartesian_product_or_row_udf(spark, sf0001, job):
     assert "BatchEvalPython" not in plan
 
 
+def test_sketch_pairs_run_without_a_cartesian_product(spark, sf0001):
+    pairs = audience.pairwise_overlap_sketch(spark, sf0001)
+    pairs.collect()
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" not in plan
+    assert "NestedLoopJoin" not in plan
+
+
 def test_fact_scans_read_only_the_needed_columns(spark, sf0001):
     plan = _plan(growth.cumulative_stars_dense(spark, sf0001))
     assert "ReadSchema: struct<starred_at:timestamp,starred_repo:string>" in plan

@@ -8,6 +8,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from starlens.operators.growth import cumulative_stars, fill_quiet_months
 from starlens.sources import pages as pg
 from starlens.streaming import jobs as streams
 from starlens.streaming.pages import read_ingested_events, run_resumable_page_ingestion
@@ -72,6 +73,19 @@ def test_monthly_counts_stream_resumes_without_double_counting(spark, sf001):
     assert got == want
 
 
+def test_cumulative_stream_restates_totals_after_restarts(spark, sf001):
+    facts = spark.read.parquet(f"{sf001}/star_facts.parquet")
+    work = tempfile.mkdtemp(prefix="totals-stream-")
+    src, staged, out = (os.path.join(work, name) for name in ("src", "staged", "out"))
+    os.makedirs(src)
+    for i in range(_write_in_batches(spark, facts, staged, 3)):
+        os.rename(os.path.join(staged, f"part{i:03d}.parquet"), os.path.join(src, f"part{i:03d}.parquet"))
+        q, totals = streams.run_stream_cumulative(spark, src, out, once=True)
+        q.awaitTermination()
+        assert q.exception() is None
+    assert normalise(spark_rows(fill_quiet_months(totals.read()))) == normalise(spark_rows(cumulative_stars(facts)))
+
+
 def _stage(spark, rows, folder, name):
     """Write one Parquet file of fact rows into ``folder`` (a new file for the stream)."""
     tmp = os.path.join(folder, f"_{name}")

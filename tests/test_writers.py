@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import json
 import os
@@ -9,11 +10,13 @@ import os
 from pyspark.sql import functions as F
 
 from starlens.operators import events as ev
-from starlens.plans import audience, ingest, profiles
+from starlens.operators.crawls import merged_table
+from starlens.plans import audience, ingest, profiles, quality
 from starlens.schemas import STAR_EVENT
 from starlens.sources import profiles as pr
 from starlens.sources.sinks import write_jsonl
 from starlens.sources.tables import read_events_jsonl
+from starlens.streaming.jobs import read_contacts_csv
 from tests.oracle import normalise, spark_rows
 
 
@@ -123,3 +126,82 @@ def test_cohorts_written_in_login_order(spark, sf001, tmp_path):
     assert logins == nulls + sorted(x for x in logins if x is not None)
     want = normalise(spark_rows(audience.user_cohorts(spark, sf001)))
     assert normalise([(row["login"], row["repos"]) for row in lines]) == want
+
+
+def test_page_ingestion_writes_events_and_quarantine(spark, sf001, tmp_path):
+    out = str(tmp_path / "ingested")
+    ingest.run_star_page_ingestion(spark, f"{sf001}/star_pages.parquet", out)
+    got = spark.read.parquet(f"{out}/events").select(
+        "crawl_id", "starred_repo", "page", "item_index", "starred_at", F.col("user.login"), F.col("user.id")
+    )
+    assert normalise(spark_rows(got)) == normalise(spark_rows(ingest.ingest_star_pages(spark, sf001)))
+    bad = spark.read.parquet(f"{out}/quarantine")
+    assert bad.count() == ingest.quarantine_bad_pages(spark, sf001).count() > 0
+    assert bad.where("body IS NULL").isEmpty()
+
+
+def test_enrichment_writes_explicit_nulls_and_the_profile_table(spark, sf001, tmp_path):
+    out = str(tmp_path / "enriched")
+    events_path = _events_jsonl(spark, sf001, tmp_path)
+    profiles.run_enrichment(spark, events_path, f"{sf001}/profile_responses.parquet", out)
+    want = profiles.enriched_events(spark, sf001).select("starred_repo", "starred_at", "user")
+    got = read_events_jsonl(spark, f"{out}/events").select("starred_repo", "starred_at", "user")
+    assert normalise(spark_rows(got)) == normalise(spark_rows(want))
+    first = json.loads(spark.read.text(f"{out}/events").where("value LIKE '%\"login\"%'").first()[0])
+    assert len(first["user"]) == 32
+    responses = spark.read.parquet(f"{sf001}/profile_responses.parquet")
+    assert spark.read.parquet(f"{out}/profiles").count() == pr.first_profiles(responses).count()
+
+
+def test_contacts_are_written_with_a_header(spark, sf001, tmp_path):
+    out = str(tmp_path / "contacts")
+    events_path = _events_jsonl(spark, sf001, tmp_path)
+    profiles.run_contacts_export(spark, events_path, f"{sf001}/profile_responses.parquet", out)
+    parts = glob.glob(os.path.join(out, "part-*"))
+    for part in parts:
+        with open(part, encoding="utf-8", newline="") as fh:
+            assert fh.readline().startswith('"starred_at","email","name","login","id"')
+    want = profiles.export_contacts_csv(spark, sf001)
+    assert read_contacts_csv(spark, out).count() == want.count() > 0
+
+
+def test_facts_are_loaded_and_rows_without_time_counted(spark, sf001, tmp_path):
+    out = str(tmp_path / "facts")
+    events = read_events_jsonl(spark, _events_jsonl(spark, sf001, tmp_path))
+    # The rows without a time are made up for the test.
+    untimed = events.limit(3).withColumn("starred_at", F.lit(None).cast("timestamp"))
+    path = str(tmp_path / "with_untimed")
+    write_jsonl(events.unionByName(untimed), path)
+    missing = events.where("starred_at IS NULL").count() + 3
+    assert profiles.run_load_facts(spark, path, out) == missing
+    assert read_events_jsonl(spark, f"{out}/quarantine").count() == missing
+    assert normalise(spark_rows(spark.read.parquet(f"{out}/star_facts"))) == normalise(
+        spark_rows(profiles.load_star_facts(spark, sf001))
+    )
+
+
+def test_deduplicated_facts_round_trip(spark, sf001, tmp_path):
+    out = str(tmp_path / "deduped")
+    quality.run_dedupe(spark, sf001, out)
+    assert normalise(spark_rows(spark.read.parquet(out))) == normalise(spark_rows(quality.dedupe_star_facts(spark, sf001)))
+
+
+def test_invalid_watchlist_entries_are_reported(spark, sf001, tmp_path):
+    entries = str(tmp_path / "watchlist")
+    valid = spark.read.parquet(f"{sf001}/watchlist.parquet").select("starred_repo")
+    # Made-up entries that name no repository.
+    valid.unionByName(spark.createDataFrame([("no-slash",), ("a/b/c",)], "starred_repo string")).write.parquet(entries)
+    out = str(tmp_path / "watched")
+    profiles.run_watchlist_events(spark, _events_jsonl(spark, sf001, tmp_path), entries, out)
+    assert {"no-slash", "a/b/c"} <= {r[0] for r in spark.read.parquet(f"{out}/invalid_entries").collect()}
+    assert spark.read.parquet(f"{out}/events").count() == profiles.watchlist_events(spark, sf001).count()
+
+
+def test_a_star_listed_twice_by_a_crawl_keeps_its_earliest_time(spark):
+    early, late = dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 2)
+    schema = "crawl_id long, starred_repo string, login string, starred_at timestamp"
+    states = spark.createDataFrame([("a/x", 1)], "starred_repo string, repo_last_crawl_id long")
+    for first, second in ((early, late), (late, early)):
+        table = merged_table(None, spark.createDataFrame([(1, "a/x", "u", first)], schema), states)
+        table = merged_table(table, spark.createDataFrame([(1, "a/x", "u", second)], schema), states)
+        assert [r["starred_at"] for r in table.collect()] == [early]
