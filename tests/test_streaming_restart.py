@@ -8,8 +8,10 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from starlens.operators.events import flatten_other_repos, flatten_summary
 from starlens.operators.growth import cumulative_stars, fill_quiet_months
 from starlens.sources import pages as pg
+from starlens.sources.profiles import first_profiles
 from starlens.streaming import jobs as streams
 from starlens.streaming.pages import read_ingested_events, run_resumable_page_ingestion
 from tests.oracle import normalise, spark_rows
@@ -86,6 +88,37 @@ def test_cumulative_stream_restates_totals_after_restarts(spark, sf001):
     assert normalise(spark_rows(fill_quiet_months(totals.read()))) == normalise(spark_rows(cumulative_stars(facts)))
 
 
+def test_append_only_streams_and_hourly_counts_resume(spark, sf001):
+    work = tempfile.mkdtemp(prefix="resumed-streams-")
+    facts, events = (spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("star_facts", "star_events"))
+    responses = first_profiles(spark.read.parquet(f"{sf001}/profile_responses.parquet"))
+    for name, df in (("facts", facts), ("events", events)):
+        os.makedirs(os.path.join(work, name))
+        assert _write_in_batches(spark, df, os.path.join(work, f"{name}-staged"), 2) == 2
+    for i in range(2):
+        for name in ("facts", "events"):
+            part = f"part{i:03d}.parquet"
+            os.rename(os.path.join(work, f"{name}-staged", part), os.path.join(work, name, part))
+        hourly_query, hourly = streams.run_stream_hourly_counts(spark, f"{work}/facts", f"{work}/hourly")
+        for q in (
+            hourly_query,
+            streams.run_stream_dedupe(spark, f"{work}/facts", f"{work}/distinct"),
+            streams.run_stream_flatten(spark, f"{work}/events", f"{work}/flat"),
+            streams.run_stream_enrichment(spark, f"{work}/events", responses, f"{work}/enriched"),
+            streams.run_stream_contacts(spark, f"{work}/events", responses, f"{work}/contacts"),
+        ):
+            q.awaitTermination()
+            assert q.exception() is None
+    distinct = facts.select("starred_at", "login", "starred_repo", "ingested_at").distinct()
+    assert normalise(spark_rows(spark.read.parquet(f"{work}/distinct/data"))) == normalise(spark_rows(distinct))
+    stars = facts.where("starred_repo IS NOT NULL").groupBy(F.date_trunc("hour", "starred_at"), "starred_repo").count()
+    assert normalise(spark_rows(hourly.read())) == normalise(spark_rows(stars))
+    flat = flatten_summary(flatten_other_repos(events))
+    assert normalise(spark_rows(flatten_summary(spark.read.parquet(f"{work}/flat/data")))) == normalise(spark_rows(flat))
+    assert spark.read.text(f"{work}/enriched/data").count() == events.count()
+    assert streams.read_contacts_csv(spark, f"{work}/contacts/data").count() == events.count()
+
+
 def _stage(spark, rows, folder, name):
     """Write one Parquet file of fact rows into ``folder`` (a new file for the stream)."""
     tmp = os.path.join(folder, f"_{name}")
