@@ -3,9 +3,11 @@
 Language references are learned from the corpus itself: for each language, the
 shares of character classes and of its commonest words. A document is compared
 with every reference by Jensen-Shannon distance and judged by the nearest one,
-so a wrong language label does no harm. Short texts scatter more, so each
-distance is only judged from a minimum length on. Simple counts (repeated word
-windows, too few words) come first.
+so a label that names another known language does no harm. A language with too
+few words to learn from has no reference; its documents are not measured
+against other languages. Short texts scatter more, so each distance is only
+judged from a minimum length on. Simple counts (repeated word windows, too few
+words) come first.
 """
 
 from __future__ import annotations
@@ -15,10 +17,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlens.llm.text import IS_SPACE, SpanHashes, field_type, mixed, texts_of, utf8_blocks, word_codes, word_spans
+from starlens.llm.text import IS_SPACE, SpanHashes, field_type, mixed, utf8_blocks, word_codes, word_spans
 from starlens.session import cut_lineage
 
 #: Character classes: lower case, capitals, digits, white space, marks within sentences, other marks, beyond ASCII.
@@ -37,8 +40,10 @@ LOWER[ord("A") : ord("Z") + 1] += 32
 
 #: A word is common in a language from this share of its words on, so each has at most 200.
 COMMON_SHARE = 1 / 200
-#: Languages below this share of the corpus's words get no reference, so there are at most 1000.
-LANGUAGE_SHARE = 1 / 1000
+#: A language gets a reference from this many words on; a common word then occurs ten times or more.
+LANGUAGE_WORDS = 2000
+#: Counts and distances that are held at once when documents are compared with the references.
+CELLS = 1 << 22
 
 
 def _class_counts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -83,8 +88,7 @@ def learn_references(docs: DataFrame, lang_col: str = "lang", text_col: str = "t
     )
     sums = labelled.mapInArrow(run, "lang string, kind string, code bigint, n bigint")
     sums = cut_lineage(sums.groupBy("lang", "kind", "code").agg(F.sum("n").alias("n")))
-    words = sums.where("kind = 'words'")
-    own = words.where(F.col("n") >= words.agg(F.sum("n")).scalar() * LANGUAGE_SHARE).select("lang", F.col("n").alias("own"))
+    own = sums.where((F.col("kind") == "words") & (F.col("n") >= LANGUAGE_WORDS)).select("lang", F.col("n").alias("own"))
     kept = sums.join(own, "lang").where((F.col("kind") != "word") | (F.col("n") >= F.col("own") * COMMON_SHARE))
     references: dict[str, tuple] = {}
     for lang, kind, code, n in kept.select("lang", "kind", "code", "n").collect():
@@ -95,18 +99,24 @@ def learn_references(docs: DataFrame, lang_col: str = "lang", text_col: str = "t
             total[0] = n
         else:
             common[code] = n
-    return {k: v for k, v in sorted(references.items()) if v[1][0]}
+    return dict(sorted(references.items()))
 
 
 def js_distances(counts: np.ndarray, references: np.ndarray) -> np.ndarray:
     """Jensen-Shannon distance (0 to 1) of each row of counts to each reference distribution."""
 
-    def entropy(p: np.ndarray) -> np.ndarray:
-        return -(p * np.log2(np.where(p > 0, p, 1))).sum(axis=-1)
+    def surprise(p: np.ndarray) -> np.ndarray:
+        return -p * np.log2(np.where(p > 0, p, 1))
 
     p = counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
-    own = entropy(p)
-    gaps = [entropy((p + q) / 2) - (own + entropy(q)) / 2 for q in references]
+    own, total = surprise(p), p.sum(axis=1)
+    gaps = []
+    for q in references:
+        # Where q is 0, half of p adds p / 2 more than half of p's own surprise.
+        at = np.flatnonzero(q)
+        near, q = p[:, at], q[at]
+        both = surprise((near + q) / 2) - (own[:, at] + surprise(q)) / 2
+        gaps.append(both.sum(axis=1) + (total - near.sum(axis=1)) / 2)
     return np.sqrt(np.clip(np.stack(gaps, axis=1), 0, 1))
 
 
@@ -133,6 +143,7 @@ def apply_quality_rules(
     min_words: int = 50,
     id_col: str = "doc_id",
     text_col: str = "text",
+    lang_col: str = "lang",
 ) -> DataFrame:
     """Measures and verdict for each row.
 
@@ -140,10 +151,12 @@ def apply_quality_rules(
     (``#*$%&|<>``), n_dup_lines (lines with a word that equal an earlier line),
     n_repeat_words (words in repeated 3-word windows); base_failed (under 50
     words, or over half of them repeated); language, class_distance and
-    word_distance (the nearest reference and the distances to it, NULL without
-    references); kept. A distance is judged from ``min_chars`` characters or
-    ``min_words`` words on. NULL and empty texts have no words and fail;
-    repeated rows are judged each. Other columns are ignored.
+    word_distance (the nearest reference and the distances to it); kept. A
+    distance is judged from ``min_chars`` characters or ``min_words`` words on.
+    A document whose language has no reference gets NULL distances and only has
+    to pass the simple counts; one without a label is judged by the nearest
+    reference. NULL and empty texts have no words and fail; repeated rows are
+    judged each. Other columns are ignored.
     """
     names = list(references)
     classes = np.array([references[k][0] / references[k][0].sum() for k in names]).reshape(-1, CLASSES)
@@ -179,21 +192,37 @@ def apply_quality_rules(
                 slot = np.searchsorted(known, codes)
                 if len(known):
                     slot[known[np.minimum(slot, len(known) - 1)] != codes] = len(known)
-                doc = np.repeat(np.arange(texts), n_words)
                 width = len(known) + 1
-                common = np.bincount(doc * width + slot, minlength=texts * width).reshape(-1, width)
-                by_class, by_word = js_distances(counts, classes), js_distances(common, words)
-                nearest = (by_class + by_word).argmin(axis=1)
-                by_class, by_word = (d[np.arange(texts), nearest] for d in (by_class, by_word))
-                kept &= (by_class <= max_class_distance) | (counts.sum(axis=1) < min_chars)
-                kept &= (by_word <= max_word_distance) | (n_words < min_words)
-                found = [pa.array([names[k] for k in nearest], pa.string()), pa.array(by_class), pa.array(by_word)]
+                step = max(1, CELLS // (width + len(names)))
+                parts = []
+                for i in range(0, texts, step):
+                    j = min(i + step, texts)
+                    doc = np.repeat(np.arange(j - i), n_words[i:j])
+                    cells = np.bincount(doc * width + slot[bounds[i] : bounds[j]], minlength=(j - i) * width)
+                    by_class, by_word = js_distances(counts[i:j], classes), js_distances(cells.reshape(-1, width), words)
+                    nearest = (by_class + by_word).argmin(axis=1)
+                    parts.append((nearest, *(d[np.arange(j - i), nearest] for d in (by_class, by_word))))
+                nearest, by_class, by_word = map(np.concatenate, zip(*parts))
+                labels = rows.column(2)
+                other = pc.invert(pc.or_(pc.is_null(labels), pc.is_in(labels, pa.array(names, pa.string()))))
+                other = other.to_numpy(zero_copy_only=False)
+                kept &= other | (by_class <= max_class_distance) | (counts.sum(axis=1) < min_chars)
+                kept &= other | (by_word <= max_word_distance) | (n_words < min_words)
+                found = [
+                    pa.array(np.array(names, dtype=object)[nearest], pa.string(), mask=other),
+                    pa.array(by_class, mask=other),
+                    pa.array(by_word, mask=other),
+                ]
             yield pa.RecordBatch.from_arrays(
                 [rows.column(0), *map(pa.array, measures), pa.array(failed), *found, pa.array(kept)],
                 names=OUTPUT,
             )
 
-    texts = texts_of(docs, id_col, text_col)
+    texts = docs.select(
+        F.col(id_col).alias("doc_id"),
+        F.coalesce(F.col(text_col), F.lit("")).alias("text"),
+        F.col(lang_col).cast("string").alias("lang"),
+    )
     kinds = ["bigint"] * 5 + ["boolean", "string", "double", "double", "boolean"]
     schema = ", ".join(f"{n} {k}" for n, k in zip(OUTPUT, [field_type(texts, "doc_id"), *kinds]))
     return texts.mapInArrow(run, schema)

@@ -87,6 +87,22 @@ def test_quality_rules(table, odd):
     assert quality.learn_references(table([])) == {}
 
 
+def test_documents_of_small_languages_are_kept(spark):
+    rng = random.Random(6)
+    letters = {"el": "αβγδεζηθικ", "ka": "აბგდევზთიკ"}
+    vocabulary = {k: ["".join(rng.choices(x, k=5)) for _ in range(12)] for k, x in letters.items()}
+    small = [(i, _prose(rng, 100, vocabulary["el"]), "el") for i in range(25)]
+    symbols = " ".join(w + "%%%" for w in _prose(rng, 100).split())
+    small += [(50, _prose(rng, 100, vocabulary["ka"]), "ka"), (51, symbols, "el"), (52, symbols, None)]
+    large = spark.createDataFrame([(_prose(rng, 3000), "en")], "text string, lang string")
+    docs = spark.createDataFrame(small, "doc_id bigint, text string, lang string")
+    references = quality.learn_references(docs.unionByName(spark.range(100, 1100).toDF("doc_id").join(large)))
+    assert set(references) == {"el", "en"}
+    got = {r["doc_id"]: r for r in quality.apply_quality_rules(docs, references).collect()}
+    assert [i for i, r in got.items() if not r["kept"]] == [51, 52]
+    assert (got[50]["language"], got[50]["class_distance"], got[50]["word_distance"]) == (None, None, None)
+
+
 def test_held_out_languages(spark, odd):
     rng = random.Random(3)
     kinds = {"aa": WORDS, "bb": "der die und ist nicht ein zu das mit sich auf dem es den auch".split()}
