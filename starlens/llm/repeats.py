@@ -15,7 +15,12 @@ move hundreds of times the text, so windows travel in runs:
 3. The remaining runs share a key but differ. One copy of each distinct run is
    fetched and handed, grouped by key, to a ``finder``, which indexes all
    their suffixes and says which windows repeat.
-4. The spans return to their documents, where they are merged and cut.
+4. A key with more text than a finder should get at once, such as that of a
+   phrase found in many different documents, is split: its runs go through the
+   same steps again, keyed by longer grams. Equal windows agree on these too,
+   while a gram longer than the phrase takes in what differs around it. Grams
+   as long as a window leave only equal windows together.
+5. The spans return to their documents, where they are merged and cut.
 
 Aggregates combine in each task before they shuffle, so a passage shared by a
 third of all documents costs one row per task. The joins on keys may be split
@@ -25,7 +30,7 @@ by adaptive skew handling.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -43,22 +48,28 @@ Finder = Callable[[list[np.ndarray], int], np.ndarray]
 #: Units that are hashed at once; longer documents are cut into overlapping parts.
 PART = 1 << 21
 PLACE_BITS = 22
-#: Bytes of runs that a finder gets at once, unless one key alone has more.
+#: Bytes of runs from which on a finder gets no further key, and above which a key is split.
 SHARD = 2 << 20
 
 
 @dataclass(frozen=True)
 class Windows:
-    """What is compared: windows of ``size`` units, keyed by grams of ``gram`` units."""
+    """What is compared: windows of ``size`` units, keyed by grams of ``gram`` units.
+
+    Texts that are ``coded`` hold units (word codes or bytes) instead of UTF-8.
+    """
 
     words: bool
     size: int
     gram: int
+    coded: bool = False
 
     def units(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The sequence to compare and where each document starts in it."""
         if not self.words:
             return data, offsets
+        if self.coded:
+            return data.view(np.uint64), offsets // 8
         starts, ends, bounds = word_spans(data, offsets)
         return word_codes(data, starts, ends), bounds
 
@@ -66,6 +77,10 @@ class Windows:
     def dtype(self) -> type:
         return np.uint64 if self.words else np.uint8
 
+    def finer(self) -> Windows:
+        """The same windows keyed by longer grams, for texts that are runs."""
+        return replace(self, gram=self.size - (self.size - self.gram) // 4, coded=True)
+
 
 def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     """The smallest of ``width`` values from each position on, by doubling."""
@@ -174,13 +189,13 @@ def _found(rows: list[tuple], w: Windows, finder: Finder) -> pa.RecordBatch:
     )
 
 
-def _shards(batches: Iterator[pa.RecordBatch], w: Windows, finder: Finder) -> Iterator[pa.RecordBatch]:
+def _shards(batches: Iterator[pa.RecordBatch], w: Windows, finder: Finder, shard: int) -> Iterator[pa.RecordBatch]:
     """Hand the runs, which come sorted by key, to the finder in shards of whole keys."""
     rows: list[tuple] = []
     size = 0
     for batch in batches:
         for row in zip(*(c.to_pylist() for c in batch.columns)):
-            if size > SHARD and row[0] != rows[-1][0]:
+            if size > shard and row[0] != rows[-1][0]:
                 yield _found(rows, w, finder)
                 rows, size = [], 0
             rows.append(row)
@@ -189,11 +204,21 @@ def _shards(batches: Iterator[pa.RecordBatch], w: Windows, finder: Finder) -> It
         yield _found(rows, w, finder)
 
 
-def repeated_spans(texts: DataFrame, w: Windows, finder: Finder) -> DataFrame:
+def repeated_spans(texts: DataFrame, w: Windows, finder: Finder, shard: int = SHARD) -> DataFrame:
     """Spans of units covered by repeated windows: (doc_id, text_hash, spans), one row per document with any.
 
     ``texts`` is (doc_id, text, text_hash). The spans of a document may overlap.
+    A finder gets at most twice ``shard`` bytes and one run at once.
     """
+    return (
+        _repeats(texts, w, finder, shard)
+        .groupBy("doc_id", "text_hash")
+        .agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    )
+
+
+def _repeats(texts: DataFrame, w: Windows, finder: Finder, shard: int) -> DataFrame:
+    """(doc_id, text_hash, start, end) of ranges whose windows all repeat."""
     kind = field_type(texts, "doc_id")
     runs = texts.mapInArrow(
         lambda batches: _runs_of(batches, w),
@@ -223,26 +248,49 @@ def repeated_spans(texts: DataFrame, w: Windows, finder: Finder) -> DataFrame:
         F.collect_list(F.struct("key", "digest", "copies", "at.start", "at.windows")).alias("wanted")
     )
     contents = join_documents(texts, wanted).select("text", "wanted")
+    contents = contents.mapInArrow(
+        lambda batches: _contents(batches, w), "key bigint, digest bigint, copies bigint, content binary"
+    )
+    split = None
+    # Under grams as long as a window, a key's runs repeat one window, so at most ``size`` of them differ.
+    if w.gram < w.size:
+        length = (F.col("at.windows") + (w.size - 1)) * np.dtype(w.dtype).itemsize
+        # Few enough to broadcast, as each stands for more than a shard of text.
+        large = cut_lineage(distinct.groupBy("key").agg(F.sum(length).alias("bytes")).where(F.col("bytes") > shard).select("key"))
+        if not large.isEmpty():
+            contents = cut_lineage(contents)
+            split = _split_repeats(contents.join(F.broadcast(large), "key"), w, finder, shard)
+            contents = contents.join(F.broadcast(large), "key", "left_anti")
     found = (
-        contents.mapInArrow(
-            lambda batches: _contents(batches, w), "key bigint, digest bigint, copies bigint, content binary"
-        )
-        .repartition("key")
+        contents.repartition("key")
         .sortWithinPartitions("key", "digest")
         .mapInArrow(
-            lambda batches: _shards(batches, w, finder), "key bigint, digest bigint, first bigint, last bigint"
+            lambda batches: _shards(batches, w, finder, shard), "key bigint, digest bigint, first bigint, last bigint"
         )
     )
+    if split is not None:
+        found = found.unionByName(split)
     partly = differing.join(found, ["key", "digest"]).select(
         "doc_id",
         "text_hash",
         (F.col("start") + F.col("first")).alias("start"),
         (F.col("start") + F.col("last") + (w.size - 1)).alias("end"),
     )
-    return (
-        whole.unionByName(partly)
-        .groupBy("doc_id", "text_hash")
-        .agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    return whole.unionByName(partly)
+
+
+def _split_repeats(contents: DataFrame, w: Windows, finder: Finder, shard: int) -> DataFrame:
+    """What ``_found`` returns, for runs whose keys have too much text to meet in one task."""
+    runs = contents.select(F.col("key").alias("doc_id"), F.col("content").alias("text"), F.col("digest").alias("text_hash"))
+    windows = (F.length("content") / np.dtype(w.dtype).itemsize).cast("bigint") - (w.size - 1)
+    copied = contents.where("copies > 1").select("key", "digest", F.lit(0).cast("bigint").alias("first"), windows.alias("last"))
+    return copied.unionByName(
+        _repeats(runs, w.finer(), finder, shard).select(
+            F.col("doc_id").alias("key"),
+            F.col("text_hash").alias("digest"),
+            F.col("start").alias("first"),
+            (F.col("end") - (w.size - 1)).alias("last"),
+        )
     )
 
 

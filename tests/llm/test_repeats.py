@@ -8,8 +8,10 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from starlens.llm.repeats import Windows, repeated_spans
 from starlens.llm.suffix_arrays import cut_repeated_bytes, repeated_in_suffix_array, suffix_order
 from starlens.llm.suffix_trees import cut_repeated_words, repeated_in_suffix_tree
+from starlens.llm.text import keyed_texts
 
 
 def _cut(sequences, size):
@@ -55,6 +57,27 @@ def test_words_match_brute_force(table, size):
         assert (r["n_units"], r["n_removed"], r["n_spans"], bytes(r["text"])) == (n, removed, spans, b" ".join(left)), i
 
 
+@pytest.mark.parametrize("words", [False, True])
+@pytest.mark.parametrize("shared", [12, 39])
+def test_a_phrase_in_many_documents_is_split(table, words, shared):
+    rng = random.Random(shared)
+    size, shard = 40, 8000 if words else 1000
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    phrase = rng.choices(letters, k=shared)
+    texts = [[*rng.choices(letters, k=60), *phrase, *rng.choices(letters, k=60)] for _ in range(150)]
+    texts += [texts[0][30:], texts[1][5:110], texts[2], ["a"] * 130]
+    find = repeated_in_suffix_tree if words else repeated_in_suffix_array
+
+    def bounded(runs, size):
+        assert sum(r.nbytes for r in runs) <= 2 * shard + 2 * size * runs[0].itemsize
+        return find(runs, size)
+
+    docs = keyed_texts(table([(i, (" " if words else "").join(t)) for i, t in enumerate(texts)]))
+    got = {r["doc_id"]: r["spans"] for r in repeated_spans(docs, Windows(words, size, 5), bounded, shard).collect()}
+    for i, (_, removed, _, _) in enumerate(_cut(texts, size)):
+        assert len({k for a, b in got.get(i, []) for k in range(a, b)}) == removed, i
+
+
 def test_odd_rows(odd, table):
     for operator in (cut_repeated_bytes, cut_repeated_words):
         rows = operator(odd, 3).collect()
