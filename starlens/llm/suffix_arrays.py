@@ -5,9 +5,9 @@ array. The text that can hold them is gathered in shards (see ``repeats``),
 and each shard's suffixes are sorted by induction: only suffixes that start a
 rise after a fall are sorted themselves, through the order of the substrings
 between them, and all others are induced from them in two sweeps over queues
-that are ordered by leading byte. A queue is one range of a single array, so
-a shard above the memory budget keeps the array in a disk-backed file, which
-the sweeps read and write in order.
+that are ordered by leading byte. Shards are small enough to be sorted in
+memory. A queue is one range of a single array, which alone can be kept in a
+disk-backed file when it is over budget.
 
 Neighbours share a window when the first ``size`` bytes agree. So the sort
 need not order suffixes beyond that depth, and common-prefix values beyond it
