@@ -56,25 +56,32 @@ def _class_counts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 def learn_references(docs: DataFrame, lang_col: str = "lang", text_col: str = "text") -> dict[str, tuple]:
     """For each language, its character-class counts, number of words, and common words with their counts.
 
-    Each task sums up its blocks and reports only words that are at least half
-    as frequent in a block as a common word must be overall.
+    A first pass finds the words that may be common: each task reports only
+    words that are at least half as frequent in a block as a common word must be
+    overall, with the number of words in those blocks. At most 400 words of a
+    language can then still be common, and a second pass counts them exactly.
     """
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch], wanted: dict[str, list] | None) -> Iterator[pa.RecordBatch]:
         sums: dict[tuple, int] = defaultdict(int)
         for rows, data, offsets in utf8_blocks(batches):
             langs = rows.column(0).to_pylist()
             starts, ends, bounds = word_spans(data, offsets)
             codes = word_codes(LOWER[data], starts, ends).view(np.int64)
-            classes = _class_counts(data, offsets)
+            classes = _class_counts(data, offsets) if wanted is None else None
             for lang in set(langs):
                 own = [i for i, x in enumerate(langs) if x == lang]
-                for k, n in enumerate(classes[own].sum(axis=0).tolist()):
-                    sums[lang, "class", k] += n
                 words = np.concatenate([codes[bounds[i] : bounds[i + 1]] for i in own])
-                sums[lang, "words", 0] += len(words)
                 found, n = np.unique(words, return_counts=True)
-                often = n >= len(words) * COMMON_SHARE / 2
+                if wanted is None:
+                    for k, count in enumerate(classes[own].sum(axis=0).tolist()):
+                        sums[lang, "class", k] += count
+                    sums[lang, "words", 0] += len(words)
+                    often = n >= len(words) * COMMON_SHARE / 2
+                    for code in found[often].tolist():
+                        sums[lang, "seen", code] += len(words)
+                else:
+                    often = np.isin(found, np.array(wanted.get(lang, []), dtype=np.int64))
                 for code, count in zip(found[often].tolist(), n[often].tolist()):
                     sums[lang, "word", code] += count
         columns = list(zip(*((*key, n) for key, n in sums.items()))) or [[]] * 4
@@ -86,19 +93,28 @@ def learn_references(docs: DataFrame, lang_col: str = "lang", text_col: str = "t
     labelled = docs.where(F.col(lang_col).isNotNull()).select(
         F.col(lang_col).cast("string").alias("lang"), F.coalesce(F.col(text_col), F.lit("")).alias("text")
     )
-    sums = labelled.mapInArrow(run, "lang string, kind string, code bigint, n bigint")
-    sums = cut_lineage(sums.groupBy("lang", "kind", "code").agg(F.sum("n").alias("n")))
+
+    def summed(wanted: dict[str, list] | None) -> DataFrame:
+        sums = labelled.mapInArrow(lambda batches: run(batches, wanted), "lang string, kind string, code bigint, n bigint")
+        return sums.groupBy("lang", "kind", "code").agg(F.sum("n").alias("n"))
+
+    sums = cut_lineage(summed(None))
     own = sums.where((F.col("kind") == "words") & (F.col("n") >= LANGUAGE_WORDS)).select("lang", F.col("n").alias("own"))
-    kept = sums.join(own, "lang").where((F.col("kind") != "word") | (F.col("n") >= F.col("own") * COMMON_SHARE))
-    references: dict[str, tuple] = {}
-    for lang, kind, code, n in kept.select("lang", "kind", "code", "n").collect():
-        classes, total, common = references.setdefault(lang, (np.zeros(CLASSES), [0], {}))
-        if kind == "class":
-            classes[code] = n
-        elif kind == "words":
-            total[0] = n
-        else:
-            common[code] = n
+    references: dict[str, tuple] = {lang: (np.zeros(CLASSES), [n], {}) for lang, n in own.collect()}
+    for lang, code, n in sums.where("kind = 'class'").join(own, "lang").select("lang", "code", "n").collect():
+        references[lang][0][code] = n
+    # In blocks that did not report a word, it makes up less than half of the common share.
+    words = sums.where("kind IN ('word', 'seen')").groupBy("lang", "code").agg(
+        F.sum(F.when(F.col("kind") == "word", F.col("n"))).alias("n"),
+        F.sum(F.when(F.col("kind") == "seen", F.col("n"))).alias("seen"),
+    )
+    maybe = words.join(own, "lang").where(2 * F.col("n") >= (F.col("own") + F.col("seen")) * COMMON_SHARE)
+    wanted: dict[str, list] = defaultdict(list)
+    for lang, code in maybe.select("lang", "code").collect():
+        wanted[lang].append(code)
+    for lang, _, code, n in summed(dict(wanted)).collect() if wanted else []:
+        if n >= references[lang][1][0] * COMMON_SHARE:
+            references[lang][2][code] = n
     return dict(sorted(references.items()))
 
 

@@ -87,6 +87,14 @@ def test_quality_rules(table, odd):
     assert quality.learn_references(table([])) == {}
 
 
+def test_common_words_are_counted_in_all_documents(table):
+    rng = random.Random(7)
+    often, seldom = (" ".join(["mark"] * n + _prose(rng, 3000 - n).split()) for n in (150, 6))
+    references = quality.learn_references(table([(1, often)]).unionByName(table([(2, seldom)])))
+    (code,) = decontamination.words_of("mark").view("int64").tolist()
+    assert references["en"][2][code] == 156
+
+
 def test_documents_of_small_languages_are_kept(spark):
     rng = random.Random(6)
     letters = {"el": "αβγδεζηθικ", "ka": "აბგდევზთიკ"}
