@@ -25,10 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlens.llm.text import SpanHashes, field_type, mixed, texts_of, utf8_blocks, word_codes, word_spans
-
-LOWER = np.arange(256, dtype=np.uint8)
-LOWER[ord("A") : ord("Z") + 1] += 32
+from starlens.llm.text import LOWER, SpanHashes, field_type, mixed, texts_of, utf8_blocks, word_codes, word_spans
 
 #: Words in a row that an item with the allowed edits still shares with its original.
 GRAM = 3

@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlens.llm.text import IS_SPACE, SpanHashes, field_type, mixed, utf8_blocks, word_codes, word_spans
+from starlens.llm.text import IS_SPACE, LOWER, SpanHashes, field_type, mixed, utf8_blocks, word_codes, word_spans
 from starlens.session import cut_lineage
 
 #: Character classes: lower case, capitals, digits, white space, marks within sentences, other marks, beyond ASCII.
@@ -35,8 +35,6 @@ CLASS_OF[list(b".,;:!?'\"()-")] = 4
 CLASS_OF[0x80:] = 6
 CONTINUATION = (np.arange(256) & 0xC0) == 0x80
 SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
-LOWER = np.arange(256, dtype=np.uint8)
-LOWER[ord("A") : ord("Z") + 1] += 32
 
 #: A word is common in a language from this share of its words on, so each has at most 200.
 COMMON_SHARE = 1 / 200

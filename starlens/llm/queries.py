@@ -10,9 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlens.llm import (
+    collocations,
     decontamination,
     language_id,
     lines,
+    neighbours,
     packing,
     quality,
     secrets,
@@ -123,3 +125,19 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return decontamination.find_benchmark_items(
         read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), similarity=0.8
     )
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of each document; a third of them, by a checksum of their id, is held out from training."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    labels = read_table(spark, folder, "labels").select("doc_id", "quality")
+    model = neighbours.fit(docs.where(~held_out).join(labels, "doc_id"), "quality")
+    scored = neighbours.score_quality(docs, model)
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def collocations_by_language(spark: SparkSession, folder: str) -> DataFrame:
+    """The best 2000 phrases of each language, with the counts that their scores rest on."""
+    return collocations.find_collocations(read_table(spark, folder, "documents"), limit=2000)

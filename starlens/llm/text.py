@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 SPACES = "\t\n\x0b\x0c\r "
 IS_SPACE = np.zeros(256, dtype=bool)
 IS_SPACE[list(SPACES.encode())] = True
+#: Lower-cases A-Z in bytes.
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[ord("A") : ord("Z") + 1] += 32
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -85,8 +88,13 @@ def text_blocks(texts: list[str], size: int = 1 << 20) -> Iterator[tuple[int, in
 
 def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end byte of each word, and how many words lie before each text."""
-    inside = np.zeros(len(data) + 2, dtype=bool)
-    inside[1:-1] = ~IS_SPACE[data]
+    return spans_inside(~IS_SPACE[data], offsets)
+
+
+def spans_inside(member: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``word_spans`` for words that are the longest runs of bytes marked as members."""
+    inside = np.zeros(len(member) + 2, dtype=bool)
+    inside[1:-1] = member
     begins = inside[1:] & ~inside[:-1]
     ends = inside[:-1] & ~inside[1:]
     # A word ends with its text even when the next text starts without white space.
@@ -94,7 +102,7 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     joints = joints[inside[joints] & inside[joints + 1]]
     begins[joints] = True
     ends[joints] = True
-    starts = np.flatnonzero(begins[: len(data)])
+    starts = np.flatnonzero(begins[: len(member)])
     return starts, np.flatnonzero(ends), np.searchsorted(starts, offsets)
 
 
