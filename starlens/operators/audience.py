@@ -363,3 +363,64 @@ def cohort_retention(facts: DataFrame, actor_col: str = "login", time_col: str =
         "active_users",
         size.alias("cohort_size"),
     ).withColumn("retention", F.col("active_users") / F.col("cohort_size"))
+
+
+def daily_audiences(facts: DataFrame, lg_k: int = 15, time_col: str = "starred_at", actor_col: str = "login", item_col: str = "starred_repo") -> DataFrame:
+    """(day, item, sketch): a theta sketch of the users of each item and UTC day."""
+    rows = facts.where(valid_login(actor_col) & F.col(item_col).isNotNull())
+    return rows.groupBy(F.col(time_col).cast("date").alias("day"), item_col).agg(
+        F.theta_sketch_agg(actor_col, lg_k).alias("sketch")
+    )
+
+
+def period_audiences(daily: DataFrame, from_day: str, to_day: str, lg_k: int = 15, item_col: str = "starred_repo") -> DataFrame:
+    """(item, stargazers_estimate, new_estimate) of a period, both days included, from daily sketches alone.
+
+    Several sketches of a day and item count as one, since merging them is
+    harmless. New users have no row of the item before the period.
+    """
+    before = F.col("day") < F.lit(from_day).cast("date")
+
+    def merged(where: Column) -> Column:
+        return F.theta_union_agg(F.when(where, F.col("sketch")), lg_k)
+
+    merges = daily.where(F.col("day") <= F.lit(to_day).cast("date")).groupBy(item_col).agg(
+        merged(~before).alias("period"), merged(before).alias("before"), F.count_if(~before).alias("days")
+    )
+    return merges.where("days > 0").select(
+        item_col,
+        F.theta_sketch_estimate("period").alias("stargazers_estimate"),
+        F.theta_sketch_estimate(F.theta_difference("period", "before")).alias("new_estimate"),
+    )
+
+
+def totals_by_level(facts: DataFrame, time_col: str = "starred_at", actor_col: str = "login", item_col: str = "starred_repo") -> DataFrame:
+    """Rows and distinct users at nine levels: all, owner or repository, by no period, year or month.
+
+    Columns: scope, period, owner, item, year, month, stars, stargazers. What a
+    level does not tell apart is NULL; so are the owner and item of rows without
+    one, which ``scope`` distinguishes. Rows are first counted per user and
+    month, and each user once per group of every level after that.
+    """
+    per_user = facts.groupBy(
+        F.substring_index(item_col, "/", 1).alias("owner"),
+        item_col,
+        F.year(time_col).alias("year"),
+        F.month(time_col).alias("month"),
+        _audience_login(actor_col).alias("actor"),
+    ).agg(F.count(F.lit(1)).alias("n"))
+    scopes = {"all": [], "owner": ["owner"], "repository": ["owner", item_col]}
+    periods = {"all": [], "year": ["year"], "month": ["year", "month"]}
+    columns = ["owner", item_col, "year", "month", "actor"]
+    sets = [[F.col(c) for c in [*scope, *period, "actor"]] for scope in scopes.values() for period in periods.values()]
+
+    def level(names: dict[str, list[str]], finest: str, middle: str) -> Column:
+        low, mid, high = reversed(names)
+        return F.when(F.grouping(finest) == 0, low).when(F.grouping(middle) == 0, mid).otherwise(high)
+
+    users = per_user.groupingSets(sets, *columns).agg(
+        level(scopes, item_col, "owner").alias("scope"), level(periods, "month", "year").alias("period"), F.sum("n").alias("n")
+    )
+    return users.groupBy("scope", "period", "owner", item_col, "year", "month").agg(
+        F.sum("n").alias("stars"), F.count("actor").alias("stargazers")
+    )

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starlens.session import cut_lineage, work_path
@@ -180,3 +180,40 @@ def bipartite_label_propagation(edges: DataFrame) -> tuple[DataFrame, DataFrame]
         items = voted.drop("own")
         if voted.where("community != own").isEmpty():
             return users, items
+
+
+def core_numbers(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(node, degree, core) of the users and of the items of a graph of distinct (user, item) edges.
+
+    A node's core number is the largest k for which it belongs to a set of nodes
+    that all have k neighbours within the set. Each node starts with its number
+    of neighbours. A round lowers it to the largest h for which h neighbours
+    have at least h, first for the items, then for the users, until nothing
+    changes. A node's neighbours are counted by value before they are ordered,
+    so a hub is no large group.
+    """
+    edges = cut_lineage(edges)
+
+    def degrees(side: str) -> DataFrame:
+        return edges.groupBy(F.col(side).alias("node")).agg(F.count(F.lit(1)).alias("degree"))
+
+    def lowered(side: str, other: str, cores: DataFrame) -> DataFrame:
+        per_value = (
+            edges.join(cores.toDF(other, "core"), other)
+            .groupBy(F.col(side).alias("node"), "core")
+            .agg(F.count(F.lit(1)).alias("n"))
+        )
+        reached = F.sum("n").over(Window.partitionBy("node").orderBy(F.desc("core")))
+        return cut_lineage(
+            per_value.withColumn("reached", reached).groupBy("node").agg(F.max(F.least("core", "reached")).alias("core"))
+        )
+
+    users = cut_lineage(degrees("user").withColumnRenamed("degree", "core"))
+    total = None
+    while True:
+        items = lowered("item", "user", users)
+        users = lowered("user", "item", items)
+        # Values never rise, so an equal sum means equal values.
+        previous, total = total, users.agg(F.sum("core")).first()[0]
+        if total == previous:
+            return degrees("user").join(users, "node"), degrees("item").join(items, "node")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlens.operators import audience as a
+from starlens.session import work_path
 from starlens.sources.sinks import write_jsonl
 from starlens.sources.tables import read_events_jsonl, star_events, star_facts, watchlist
 
@@ -284,3 +285,62 @@ def run_user_cohorts(spark: SparkSession, events_path: str, out_path: str) -> No
     events = read_events_jsonl(spark, events_path)
     flat = events.select("starred_at", F.col("user.login").alias("login"), "starred_repo")
     write_jsonl(a.user_cohorts(flat), out_path)
+
+
+def star_totals_by_level(spark: SparkSession, folder: str) -> DataFrame:
+    """Stars and stargazers from the whole ecosystem down to one repository's month, in one table."""
+    return a.totals_by_level(star_facts(spark, folder))
+
+
+STAR_TOTALS_BY_LEVEL_SQL = """
+WITH f AS (
+  SELECT split_part(starred_repo, '/', 1) AS owner, starred_repo, nullif(login, '') AS login,
+         CAST(year(starred_at AT TIME ZONE 'UTC') AS INTEGER) AS year,
+         CAST(month(starred_at AT TIME ZONE 'UTC') AS INTEGER) AS month
+  FROM star_facts
+)
+SELECT CASE WHEN grouping(starred_repo) = 0 THEN 'repository' WHEN grouping(owner) = 0 THEN 'owner' ELSE 'all' END AS scope,
+       CASE WHEN grouping(month) = 0 THEN 'month' WHEN grouping(year) = 0 THEN 'year' ELSE 'all' END AS period,
+       owner, starred_repo, year, month, count(*) AS stars, count(DISTINCT login) AS stargazers
+FROM f
+GROUP BY GROUPING SETS ((), (year), (year, month), (owner), (owner, year), (owner, year, month),
+  (owner, starred_repo), (owner, starred_repo, year), (owner, starred_repo, year, month))
+"""
+
+
+def run_add_daily_audiences(facts: DataFrame, store_path: str) -> None:
+    """Add newly loaded fact rows, late ones included, to the stored daily audience summaries.
+
+    Summaries are appended and merged when they are read, so adding the same
+    rows again, as after a failed run, changes no answer.
+    """
+    a.daily_audiences(facts).repartitionByRange("day").write.mode("append").parquet(store_path)
+
+
+def stored_period_audience(spark: SparkSession, store_path: str, from_day: str, to_day: str) -> DataFrame:
+    """Estimated stargazers of each repository in a period, and how many were new, from stored summaries."""
+    return a.period_audiences(spark.read.parquet(store_path), from_day, to_day)
+
+
+def period_audience(
+    spark: SparkSession, folder: str, from_day: str = "2023-01-01", to_day: str = "2023-12-31"
+) -> DataFrame:
+    """Summarise the fact table by day, then answer a period from the summaries alone."""
+    store = work_path(spark, "daily-audiences")
+    run_add_daily_audiences(star_facts(spark, folder), store)
+    return stored_period_audience(spark, store, from_day, to_day)
+
+
+# Exact while a repository's audience stays within the sketch's exact range.
+PERIOD_AUDIENCE_SQL = """
+WITH f AS (
+  SELECT DISTINCT starred_repo, login, CAST(starred_at AT TIME ZONE 'UTC' AS DATE) AS day FROM star_facts
+  WHERE starred_repo IS NOT NULL AND login IS NOT NULL AND login <> ''
+),
+u AS (
+  SELECT starred_repo, login, min(day) AS first_day, bool_or(day BETWEEN DATE '2023-01-01' AND DATE '2023-12-31') AS active
+  FROM f GROUP BY 1, 2
+)
+SELECT starred_repo, count(*) AS stargazers_estimate, count(*) FILTER (first_day >= DATE '2023-01-01') AS new_estimate
+FROM u WHERE active GROUP BY 1
+"""

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starlens.operators import growth as g
+from starlens.operators import phases
 from starlens.sources.tables import star_facts
 
 # Shared SQL prologue: the UTC month of every fact row.
@@ -243,3 +244,8 @@ WITH r AS (
 SELECT starred_repo, CAST(n AS BIGINT) AS milestone, starred_at AS reached_at
 FROM r WHERE n IN (100, 1000, 10000, 100000)
 """
+
+
+def growth_phases(spark: SparkSession, folder: str) -> DataFrame:
+    """Each repository's history split into phases of steady pace."""
+    return phases.growth_phases(star_facts(spark, folder))

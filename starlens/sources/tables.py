@@ -19,6 +19,7 @@ TABLES = (
     "starred_pages",
     "profile_responses",
     "watchlist",
+    "account_snapshots",
 )
 
 
@@ -56,6 +57,11 @@ def profile_responses(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "profile_responses")
 
 
+def account_snapshots(spark: SparkSession, folder: str) -> DataFrame:
+    """(login, taken_at, profile struct, starred_repos): accounts as they stood at several times."""
+    return read_table(spark, folder, "account_snapshots")
+
+
 def watchlist(spark: SparkSession, folder: str) -> DataFrame:
     """Repositories to track."""
     return read_table(spark, folder, "watchlist")

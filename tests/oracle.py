@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-PROJECT_TABLES = ("star_facts", "star_events", "star_pages", "starred_pages", "profile_responses", "watchlist")
+PROJECT_TABLES = ("star_facts", "star_events", "star_pages", "starred_pages", "profile_responses", "watchlist", "account_snapshots")
 
 
 def duckdb_rows(folder: str, sql: str) -> list[tuple]:
