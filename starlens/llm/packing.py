@@ -84,7 +84,13 @@ def _pieces(held: list[list], sizes: list[int]) -> Iterator[tuple]:
 
 
 def pack(
-    docs: DataFrame, tokenizer: str, length: int = 2048, end_id: int = 1, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    tokenizer: str,
+    length: int = 2048,
+    end_id: int = 1,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    special_as_text: bool = False,
 ) -> DataFrame:
     """Pieces of documents in sequences of ``length`` tokens, or of a smaller power of two.
 
@@ -92,7 +98,8 @@ def pack(
     document's tokens in all, its tokens before this piece, the piece's ids as
     little-endian unsigned 32-bit integers, and where it stands in its
     sequence. ``tokenizer`` is the content of a tokenizer file
-    (``tokens.tokenizer_file``); every document ends with ``end_id``, so NULL
+    (``tokens.tokenizer_file``). The name of a special token in a text is that
+    token, unless ``special_as_text``. Every document ends with ``end_id``, so NULL
     and empty texts have one token. ``length`` must be a power of two. Repeated
     rows are packed each; other columns are ignored.
     """
@@ -109,7 +116,7 @@ def pack(
             )
 
     def lay_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(content.value)
+        encoder = word_encoder(content.value, special_as_text)
         first = TaskContext.get().partitionId() << 40
         held: list[list] = []
 

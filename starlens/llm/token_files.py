@@ -53,11 +53,18 @@ def decode_ranks(control: bytes, data: bytes, n: int) -> np.ndarray:
 
 
 def write_token_files(
-    docs: DataFrame, path: str, tokenizer: str, end_id: int = 0, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame,
+    path: str,
+    tokenizer: str,
+    end_id: int = 0,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    special_as_text: bool = False,
 ) -> None:
     """Encode every text, followed by ``end_id``, and write the ids below ``path`` in ascending order of document id.
 
     ``tokenizer`` is the content of a tokenizer file (``tokens.tokenizer_file``).
+    The name of a special token in a text is that token, unless ``special_as_text``.
     NULL and empty texts have just the end id. NULL ids come first; repeated
     rows are written each. Other columns are ignored.
     """
@@ -67,7 +74,7 @@ def write_token_files(
     content = spark.sparkContext.broadcast(tokenizer)
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(content.value)
+        encoder = word_encoder(content.value, special_as_text)
         end = np.array([end_id], encoder.dtype).tobytes()
         part, start = TaskContext.get().partitionId(), 0
         for batch in batches:
@@ -88,7 +95,7 @@ def write_token_files(
                 start += sum(lengths)
 
     columns = f"part int, start bigint, doc_ids array<{kind}>, lengths array<bigint>"
-    encoder = word_encoder(tokenizer)
+    encoder = word_encoder(tokenizer, special_as_text)
     size, dtype = encoder.size, encoder.dtype
     ordered = texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
     raw_path = work_path(spark, "token-ids")

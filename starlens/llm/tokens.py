@@ -1,10 +1,11 @@
 """Encode texts with a byte-level BPE tokenizer, remembering the ids of words already seen.
 
 Such a tokenizer splits a text before it merges anything, and it always splits
-before a space that follows a word. So a text's ids are those of its words,
-each with its leading space, end to end. The tokenizer library encodes
-each word when it is first seen, which is several times faster than encoding
-running text. A worker process keeps its words from task to task.
+before a space or line end that a word follows, and before a mark that ends a
+word. So a text's ids are those of its words, each with the space or line end
+before it, end to end. The tokenizer library encodes each word when it is
+first seen, which is several times faster than encoding running text. A worker
+process keeps its words from task to task.
 """
 
 from __future__ import annotations
@@ -20,7 +21,9 @@ from tokenizers import Tokenizer
 #: Words remembered at a time, about 200 bytes each. As many older ones are kept while they are in use.
 CACHE_WORDS = 500_000
 #: Words that are encoded in one call.
-CALL_WORDS = 500
+CALL_WORDS = 100
+#: Marks that are a token of their own where they end a word.
+MARKS = ".,;:!?"
 
 
 def tokenizer_file(path: str | None = None) -> str:
@@ -35,18 +38,26 @@ def tokenizer_file(path: str | None = None) -> str:
 
 
 class WordEncoder:
-    """Encodes texts to little-endian ids of type ``dtype``; special tokens in a text are ordinary text."""
+    """Encodes texts to little-endian ids of type ``dtype``.
 
-    def __init__(self, content: str):
+    The name of a special token in a text is that token, as it is by default in
+    the library, or ordinary text if ``special_as_text``.
+    """
+
+    def __init__(self, content: str, special_as_text: bool = False):
         # Tasks already run side by side; threads of their own would only compete.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(content)
-        self._tokenizer.encode_special_tokens = True
+        self._tokenizer.encode_special_tokens = special_as_text
         vocabulary = self._tokenizer.get_vocab()
         self.size = max(vocabulary.values()) + 1
         self.dtype = np.dtype("<u2" if self.size <= 1 << 16 else "<u4")
-        self._spaced = np.zeros(self.size, dtype=bool)
-        self._spaced[[i for token, i in vocabulary.items() if token.startswith("Ġ")]] = True
+        # The tokens that start with a space or a line end, by how the vocabulary writes them.
+        self._starts = {}
+        for sign, written in ((" ", "Ġ"), ("\n", "Ċ")):
+            self._starts[sign] = np.zeros(self.size, dtype=bool)
+            self._starts[sign][[i for token, i in vocabulary.items() if token.startswith(written)]] = True
+        self._marks = dict(zip(MARKS, (x.tobytes() for x in self._ids(list(MARKS)))))
         self._words: dict[str, bytes | None] = {}
         self._older: dict[str, bytes | None] = {}
 
@@ -54,24 +65,37 @@ class WordEncoder:
         found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, dtype=self.dtype) for x in found]
 
+    def _encode_words(self, words: list[str], sign: str) -> None:
+        """Learn words that follow a space, or that begin with a line end."""
+        before = sign if sign == " " else ""
+        calls = [before + before.join(words[i : i + CALL_WORDS]) for i in range(0, len(words), CALL_WORDS)]
+        if calls:
+            ids = np.concatenate(self._ids(calls))
+            raw, cuts = ids.tobytes(), (np.flatnonzero(self._starts[sign][ids]) * self.dtype.itemsize).tolist()
+            self._words.update(zip(words, map(raw.__getitem__, map(slice, cuts, [*cuts[1:], len(raw)])), strict=True))
+
     def _learn(self, words: set[str]) -> None:
         """Words that are empty or end in white space may merge with what follows; they get None."""
+        known, marks = self._words, self._marks
+        marked = [w for w in words if w[-1:] in marks and w[-2:-1].isalnum()]
+        words.difference_update(marked)
+        words.update([w[:-1] for w in marked])
+        words.difference_update(known)
         again = words.intersection(self._older)
-        self._words.update(zip(again, map(self._older.__getitem__, again)))
+        known.update(zip(again, map(self._older.__getitem__, again)))
         words -= again
+        known.update(dict.fromkeys(words))
         new = [w for w in words if w and not w[-1].isspace()]
-        self._words.update(dict.fromkeys(words))
-        calls = [" " + " ".join(new[i : i + CALL_WORDS]) for i in range(0, len(new), CALL_WORDS)]
-        if calls:
-            ids = np.concatenate(self._ids(calls))
-            raw, cuts = ids.tobytes(), (np.flatnonzero(self._spaced[ids]) * self.dtype.itemsize).tolist()
-            self._words.update(zip(new, map(raw.__getitem__, map(slice, cuts, [*cuts[1:], len(raw)])), strict=True))
+        self._encode_words([w for w in new if w[0] != "\n"], " ")
+        self._encode_words([w for w in new if w[0] == "\n"], "\n")
+        known.update([(w, known[w[:-1]] + marks[w[-1]]) for w in marked])
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text."""
         if len(self._words) > CACHE_WORDS:
             self._words, self._older = {}, self._words
-        split = [t.split(" ") for t in texts]
+        # A line end begins a word. After a space it leaves an empty word between them.
+        split = [t.replace("\n", " \n").split(" ") for t in texts]
         self._learn(set().union(*(words[1:] for words in split)).difference(self._words))
         firsts = self._ids([words[0] for words in split])
         known = self._words.__getitem__
@@ -85,6 +109,6 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=1)
-def word_encoder(content: str) -> WordEncoder:
+def word_encoder(content: str, special_as_text: bool = False) -> WordEncoder:
     """The encoder for a tokenizer file's content, kept by the process."""
-    return WordEncoder(content)
+    return WordEncoder(content, special_as_text)

@@ -15,7 +15,7 @@ from starlens.llm.tokens import WordEncoder, tokenizer_file
 
 TEXTS = [
     "Plain words, and more words.", "", None, " leading", "trailing ", "two  spaces", "tab\t tab", "line\n next", "\n \n x",
-    "it's we'll 12 345 67", "<|endoftext|> is text", "été 中文   \U0001f600", "   ", "a" * 3000, "x \n", "end\n",
+    "it's we'll 12 345 67", "a <|endoftext|> b", "<|endoftext|>", "x<|endoftext|>y <|endoftext|>.", "été 中文   \U0001f600", "   ", "a" * 3000, "x \n", "end\n",
 ]
 
 
@@ -29,7 +29,6 @@ def content():
 @pytest.fixture(scope="module")
 def plain(content):
     tokenizer = Tokenizer.from_str(content)
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
@@ -98,3 +97,19 @@ def test_packing_loses_and_pads_nothing(table, odd, content, plain):
         assert end <= 64 and end & (end - 1) == 0
     assert pack(odd, content).select("doc_id").distinct().count() == 8
     assert pack(table([]), content).collect() == []
+
+
+def test_special_tokens_may_be_text(content):
+    tokenizer = Tokenizer.from_str(content)
+    tokenizer.encode_special_tokens = True
+    text = "a <|endoftext|> b"
+    got = next(WordEncoder(content, special_as_text=True).encode([text]))
+    assert np.frombuffer(got, "<u2").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_every_plain_word_is_encoded_as_in_running_text(content, plain):
+    """Letters of many scripts, with and without marks."""
+    letters = [chr(c) for c in [*range(0x41, 0x250), 0x3B1, 0x430, 0x5D0, 0x4E2D, 0x1D7D8] if not chr(c).isspace()]
+    texts = [f"x {a}{b}{mark} y" for a, b in zip(letters, letters[7:]) for mark in ("", ".", ",", "?!")]
+    encoder = WordEncoder(content)
+    assert [np.frombuffer(x, encoder.dtype).tolist() for x in encoder.encode(texts)] == [plain(t) for t in texts]
