@@ -1,17 +1,17 @@
 """Find benchmark items, also slightly changed ones, inside documents.
 
-Texts are compared word by word. A window of a document as long as an item is
-embedded by a random walk: the walk reads the current word at each step and
-moves on or stays, as a coin drawn from the step and the word decides. Two
-texts that differ by few insertions, deletions and replacements so give
-sequences that differ in few places (Chakraborty, Goldenberg and Koucky). A
-few of these places are compared, in as many independent repetitions as the
-target recall asks for, and windows that agree in any repetition are verified
-by exact edit distance.
-
-If at most ``max_edits`` of an item's words are changed, some words in a row
-are not. So a window is opened only where a document has ``GRAM`` words in a
-row in common with an item, which loses nothing.
+Texts are compared word by word. If at most ``max_edits`` of an item's words are
+changed, some words in a row are not. So an item is only looked for where a
+document has ``GRAM`` words in a row in common with it, which loses nothing.
+
+From these words on, document and item are embedded by a random walk: the walk
+reads the current word at each step and moves on or stays, as a coin drawn from
+the step and the word decides. Two texts that differ by few insertions,
+deletions and replacements so give sequences that differ in few places
+(Chakraborty, Goldenberg and Koucky). A few places soon after the common words
+are compared, where edits have not added up yet however long the item is, in as
+many independent repetitions as the target recall asks for. Where any
+repetition agrees, the whole item is verified by exact edit distance.
 """
 
 from __future__ import annotations
@@ -31,15 +31,16 @@ from starlens.llm.text import LOWER, SpanHashes, field_type, mixed, texts_of, ut
 GRAM = 3
 #: Items below this many words must occur unchanged.
 SHORT = 6
-#: Walk steps compared in each repetition.
+#: Walk steps compared in each repetition, and the range they are drawn from. Common words are passed before it, on average.
 SAMPLED = 2
+STEPS = range(3 * GRAM, 3 * GRAM + 16)
 #: The share of equal steps expected for the most distant matches.
 AGREEMENT = 0.5
 #: Follows the last word of a text.
 END = np.uint64(1)
 COIN = np.uint64(0x9E3779B97F4A7C15)
-#: Word codes that are walked at once.
-WALKED = 1 << 20
+#: Places that are walked from at once.
+WALKED = 1 << 14
 #: Characters of benchmark items that are sent to all tasks at once; more are searched in several passes.
 ITEM_CHARS = 32 << 20
 
@@ -60,39 +61,36 @@ def max_edits(words: int, similarity: float) -> int:
 
 @dataclass(frozen=True)
 class Items:
-    """Benchmark items as word codes, and where each of their grams occurs."""
+    """Benchmark items as word codes, and where the grams that lead to them occur.
+
+    An edit changes at most ``GRAM`` grams, so an item with ``max_edits`` edits
+    still has one of any ``GRAM * max_edits + 1`` of its grams. Those that occur
+    least often among all items are taken.
+    """
 
     ids: list
-    words: list[np.ndarray]
+    #: The words of all items end to end, and where each item starts.
+    words: np.ndarray
+    bounds: np.ndarray
     grams: np.ndarray
     item: np.ndarray
     offset: np.ndarray
 
     @staticmethod
-    def of(rows: list[tuple]) -> Items:
+    def of(rows: list[tuple], similarity: float) -> Items:
         rows = [(i, w) for i, w in ((i, words_of(text)) for i, text in rows) if len(w)]
-        grams, item, offset = [np.zeros(0, np.uint64)], [np.zeros(0, int)], [np.zeros(0, int)]
-        for k, (_, words) in enumerate(rows):
-            size = min(GRAM, len(words))
-            own = SpanHashes(words).grams(size)
-            grams.append(own)
-            item.append(np.full(len(own), k))
-            offset.append(np.arange(len(own)))
-        all_grams = np.concatenate(grams)
-        order = np.argsort(all_grams, kind="stable")
-        return Items(
-            [i for i, _ in rows],
-            [w for _, w in rows],
-            all_grams[order],
-            np.concatenate(item)[order],
-            np.concatenate(offset)[order],
-        )
-
-    def samples(self, recall: float) -> tuple[np.ndarray, np.ndarray]:
-        """The steps compared for each item, and the words that its own walks read there."""
-        steps = sampled_steps(np.array([len(w) for w in self.words], dtype=np.int64), recall)
-        read = [walk(np.append(w, END)[None, :], own[None]) for w, own in zip(self.words, steps)]
-        return steps, np.concatenate([np.zeros((0, *steps.shape[1:]), np.uint64), *read])
+        own = [SpanHashes(w).grams(min(GRAM, len(w))) for _, w in rows]
+        grams = np.concatenate([np.zeros(0, np.uint64), *own])
+        item = np.repeat(np.arange(len(own)), [len(g) for g in own])
+        offset = np.concatenate([np.zeros(0, int), *(np.arange(len(g)) for g in own)])
+        _, inverse, n = np.unique(grams, return_inverse=True, return_counts=True)
+        rarest = np.lexsort((offset, n[inverse], item))
+        wanted = np.array([GRAM * max_edits(len(w), similarity) + 1 for _, w in rows], dtype=int)
+        kept = rarest[offset < wanted[item]] if len(rows) else rarest
+        order = kept[np.argsort(grams[kept], kind="stable")]
+        words = np.concatenate([np.zeros(0, np.uint64), *(w for _, w in rows)])
+        bounds = np.cumsum([0, *(len(w) for _, w in rows)])
+        return Items([i for i, _ in rows], words, bounds, grams[order], item[order], offset[order])
 
 
 def walk(texts: np.ndarray, steps: np.ndarray) -> np.ndarray:
@@ -115,11 +113,17 @@ def walk(texts: np.ndarray, steps: np.ndarray) -> np.ndarray:
     return out
 
 
-def sampled_steps(words: np.ndarray, recall: float) -> np.ndarray:
-    """For texts of so many words, the steps compared in each repetition: (text, repetition, sample)."""
+def sampled_steps(recall: float) -> np.ndarray:
+    """The steps compared in each repetition: (repetition, sample)."""
     repeats = math.ceil(math.log(1 - recall) / math.log(1 - AGREEMENT**SAMPLED))
-    # A walk moves on at every other step on average.
-    return (np.random.default_rng(8).random((1, repeats, SAMPLED)) * 2 * words[:, None, None]).astype(np.int64)
+    return np.random.default_rng(8).integers(STEPS.start, STEPS.stop, (repeats, SAMPLED))
+
+
+def read_on(codes: np.ndarray, start: np.ndarray, step: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """Rows of up to ``length`` codes from each start on, backwards where ``step`` is -1, filled up with ``END``."""
+    k = np.arange(STEPS.stop + 1)
+    places = np.where(k < length[:, None], start[:, None] + step[:, None] * k, len(codes))
+    return np.append(codes, END)[places]
 
 
 def nearest_ends(regions: np.ndarray, item: np.ndarray, free_start: bool) -> tuple[np.ndarray, np.ndarray]:
@@ -139,13 +143,14 @@ def nearest_ends(regions: np.ndarray, item: np.ndarray, free_start: bool) -> tup
 
 
 def find_in_block(
-    codes: np.ndarray, bounds: np.ndarray, items: Items, steps: np.ndarray, samples: np.ndarray, similarity: float
+    codes: np.ndarray, bounds: np.ndarray, items: Items, steps: np.ndarray, similarity: float
 ) -> Iterator[tuple]:
     """(text, item, start word, end word, distance) of the best match of each item in each text of a block."""
     hashes = SpanHashes(codes)
+    sizes = np.diff(items.bounds)
     tried = []
     for size in range(1, GRAM + 1):
-        if len(codes) < size or size < GRAM and all(len(w) >= GRAM for w in items.words):
+        if len(codes) < size or size < GRAM and sizes.min() >= GRAM:
             continue
         grams = hashes.grams(size)
         first = np.searchsorted(items.grams, grams)
@@ -153,37 +158,46 @@ def find_in_block(
         first = first[at]
         n = np.searchsorted(items.grams, grams[at], side="right") - first
         place = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
-        at = np.repeat(at, n)
-        tried.append(np.stack([items.item[place], at - items.offset[place], at]))
+        tried.append(np.stack([items.item[place], np.repeat(at, n), items.offset[place], np.full(len(place), size)]))
     if not tried:
         return
-    item, start, at = np.hstack(tried)
+    item, at, offset, size = np.hstack(tried)
     text = np.searchsorted(bounds, at, side="right") - 1
-    start = np.clip(start, bounds[text], None)
-    item, text, start = np.unique(np.stack([item, text, start]), axis=1)
+    # Words in a row that are all common lead to the same start; one place is enough for them.
+    _, once = np.unique(np.stack([item, text, at - offset]), axis=1, return_index=True)
+    item, at, offset, size, text = (x[once] for x in (item, at, offset, size, text))
+    start, stops = np.maximum(at - offset, bounds[text]), bounds[text + 1]
+    # The longer part of the item is read: to its end, or back to its start.
+    ahead, back = sizes[item] - offset, offset + size
+    step = np.where(ahead >= back, 1, -1)
+    shift = np.where(step > 0, 0, size - 1)
+    length = np.maximum(ahead, back)
+    inside = np.where(step > 0, stops - at, at + size - bounds[text])
+    near = np.zeros(len(item), dtype=bool)
+    for own in np.array_split(np.arange(len(item)), 1 + len(item) // WALKED):
+        compared = np.broadcast_to(steps, (len(own), *steps.shape))
+        here = read_on(codes, (at + shift)[own], step[own], np.minimum(length, inside)[own])
+        there = read_on(items.words, (items.bounds[item] + offset + shift)[own], step[own], length[own])
+        near[own] = (walk(here, compared) == walk(there, compared)).all(axis=2).any(axis=1)
+    item, text, start = item[near], text[near], start[near]
     padded = np.append(codes, END)
 
     def cut(starts: np.ndarray, lengths: np.ndarray, stops: np.ndarray) -> np.ndarray:
         places = starts[:, None] + np.arange(lengths.max() + 1)
         return padded[np.where(places < np.minimum(starts + lengths, stops)[:, None], places, len(codes))]
 
-    sizes = np.array([len(w) for w in items.words])
-    stops = bounds[text + 1]
-    near = np.zeros(len(item), dtype=bool)
-    # Items of like length are walked together.
-    for magnitude in np.unique(np.frexp(sizes[item])[1]).tolist():
-        group = np.flatnonzero(np.frexp(sizes[item])[1] == magnitude)
-        for own in np.array_split(group, 1 + (len(group) << magnitude) // WALKED):
-            same = walk(cut(start[own], sizes[item[own]], stops[own]), steps[item[own]]) == samples[item[own]]
-            near[own] = same.all(axis=2).any(axis=1)
-    item, text, start, stops = item[near], text[near], start[near], stops[near]
     for k in np.unique(item).tolist():
-        words = items.words[k]
+        words = items.words[items.bounds[k] : items.bounds[k + 1]]
         edits = max_edits(len(words), similarity)
         own = item == k
-        texts, starts, ends = text[own], start[own], stops[own]
-        begins = np.maximum(starts - edits, bounds[texts])
-        distance, end = nearest_ends(cut(begins, np.full(len(begins), len(words) + 2 * edits), ends), words, True)
+        # Places that start within one length of the item are verified together.
+        cell = (start[own] - bounds[text[own]]) // len(words)
+        (texts, _), first, group = np.unique(np.stack([text[own], cell]), axis=1, return_index=True, return_inverse=True)
+        begins, last = np.full(len(first), len(codes)), np.zeros(len(first), dtype=np.int64)
+        np.minimum.at(begins, group, start[own])
+        np.maximum.at(last, group, start[own])
+        begins = np.maximum(begins - edits, bounds[texts])
+        distance, end = nearest_ends(cut(begins, last + len(words) + edits - begins, bounds[texts + 1]), words, True)
         best = np.lexsort((begins, distance, texts))
         best = best[np.append(True, texts[best][1:] != texts[best][:-1])]
         best = best[distance[best] <= edits]
@@ -223,20 +237,20 @@ def find_benchmark_items(
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
     passes = 1 + 2 * size // ITEM_CHARS if size > ITEM_CHARS else 1
     kinds = field_type(texts, "doc_id"), field_type(items, "item_id")
+    steps = sampled_steps(recall)
     found = None
     for number in range(passes):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == number)
-        held = docs.sparkSession.sparkContext.broadcast(Items.of([tuple(r) for r in own.collect()]))
+        held = docs.sparkSession.sparkContext.broadcast(Items.of([tuple(r) for r in own.collect()], similarity))
 
         def run(batches: Iterator[pa.RecordBatch], held=held) -> Iterator[pa.RecordBatch]:
             items = held.value
-            steps, samples = items.samples(recall)
             for rows, data, offsets in utf8_blocks(batches):
                 starts, ends, bounds = word_spans(data, offsets)
                 if not len(items.grams) or not len(starts):
                     continue
                 codes = word_codes(LOWER[data], starts, ends)
-                columns = list(zip(*find_in_block(codes, bounds, items, steps, samples, similarity))) or [()] * 5
+                columns = list(zip(*find_in_block(codes, bounds, items, steps, similarity))) or [()] * 5
                 yield pa.RecordBatch.from_arrays(
                     [
                         rows.column(0).take(pa.array(columns[0], pa.int64())),

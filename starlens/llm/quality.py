@@ -5,7 +5,9 @@ shares of character classes and of its commonest words. A document is compared
 with every reference by Jensen-Shannon distance and judged by the nearest one,
 so a label that names another known language does no harm. A language with too
 few words to learn from has no reference; its documents are not measured
-against other languages. Short texts scatter more, so each distance is only
+against other languages. An unlabelled document is taken to be in such a
+language if no reference fits but its letters, taken as one class, are mixed
+with capitals, digits and marks as in real text. Short texts scatter more, so each distance is only
 judged from a minimum length on. Simple counts (repeated word windows, too few
 words) come first.
 """
@@ -36,6 +38,9 @@ CLASS_OF[0x80:] = 6
 CONTINUATION = (np.arange(256) & 0xC0) == 0x80
 SYMBOL = np.isin(np.arange(256), list(b"#*$%&|<>"))
 
+#: The classes when small letters of all scripts are one.
+SHAPE = np.array([0, 1, 2, 3, 4, 5, 0])
+
 #: A word is common in a language from this share of its words on, so each has at most 200.
 COMMON_SHARE = 1 / 200
 #: A language gets a reference from this many words on; a common word then occurs ten times or more.
@@ -51,6 +56,10 @@ def _class_counts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.bincount(doc[first] * CLASSES + CLASS_OF[data[first]], minlength=texts * CLASSES).reshape(-1, CLASSES)
 
 
+def _by_shape(counts: np.ndarray) -> np.ndarray:
+    return np.stack([counts[:, SHAPE == k].sum(axis=1) for k in range(SHAPE.max() + 1)], axis=1)
+
+
 def learn_references(docs: DataFrame, lang_col: str = "lang", text_col: str = "text") -> dict[str, tuple]:
     """For each language, its character-class counts, number of words, and common words with their counts.
 
@@ -153,6 +162,7 @@ def apply_quality_rules(
     references: dict[str, tuple],
     max_class_distance: float = 0.28,
     max_word_distance: float = 0.4,
+    max_shape_distance: float = 0.15,
     min_chars: int = 200,
     min_words: int = 50,
     id_col: str = "doc_id",
@@ -168,12 +178,14 @@ def apply_quality_rules(
     word_distance (the nearest reference and the distances to it); kept. A
     distance is judged from ``min_chars`` characters or ``min_words`` words on.
     A document whose language has no reference gets NULL distances and only has
-    to pass the simple counts; one without a label is judged by the nearest
-    reference. NULL and empty texts have no words and fail; repeated rows are
+    to pass the simple counts. One without a label is judged by the nearest
+    reference, unless none fits and it is shaped like real text, which makes
+    its language an unknown one. NULL and empty texts have no words and fail; repeated rows are
     judged each. Other columns are ignored.
     """
     names = list(references)
     classes = np.array([references[k][0] / references[k][0].sum() for k in names]).reshape(-1, CLASSES)
+    shapes = _by_shape(classes)
     known = np.array(sorted({code for k in names for code in references[k][2]}), dtype=np.int64)
     words = np.zeros((len(names), len(known) + 1))
     for row, k in zip(words, names):
@@ -220,8 +232,12 @@ def apply_quality_rules(
                 labels = rows.column(2)
                 other = pc.invert(pc.or_(pc.is_null(labels), pc.is_in(labels, pa.array(names, pa.string()))))
                 other = other.to_numpy(zero_copy_only=False)
-                kept &= other | (by_class <= max_class_distance) | (counts.sum(axis=1) < min_chars)
-                kept &= other | (by_word <= max_word_distance) | (n_words < min_words)
+                fits = (by_class <= max_class_distance) | (counts.sum(axis=1) < min_chars)
+                fits &= (by_word <= max_word_distance) | (n_words < min_words)
+                unlabelled = labels.is_null().to_numpy(zero_copy_only=False)
+                shaped = js_distances(_by_shape(counts), shapes).min(axis=1) <= max_shape_distance
+                other = np.where(unlabelled, shaped & ~fits, other)
+                kept &= other | fits
                 found = [
                     pa.array(np.array(names, dtype=object)[nearest], pa.string(), mask=other),
                     pa.array(by_class, mask=other),

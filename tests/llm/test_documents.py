@@ -111,6 +111,22 @@ def test_documents_of_small_languages_are_kept(spark):
     assert (got[50]["language"], got[50]["class_distance"], got[50]["word_distance"]) == (None, None, None)
 
 
+def test_unlabelled_documents_of_unknown_languages_are_kept(spark):
+    rng = random.Random(8)
+    greek = ["".join(rng.choices("αβγδεζηθικ", k=rng.randint(2, 8))) for _ in range(60)]
+    latin = ["".join(rng.choices("zqxkvwjuy", k=rng.randint(2, 8))) for _ in range(60)]
+    clean = [_prose(rng, 120, words) for words in (greek, latin) for _ in range(5)] + [_prose(rng, 120)]
+    clean = [". ".join(t[i : i + 60].strip().capitalize() for i in range(0, len(t), 60)) for t in clean]
+    symbols = [" ".join(w + "%%%" for w in t.split()) for t in clean] + [t.upper() for t in clean if t.isascii()]
+    rows = [(i, t, None) for i, t in enumerate(clean + symbols)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    english = [". ".join(_prose(rng, 9).capitalize() for _ in range(300))]
+    references = quality.learn_references(spark.createDataFrame([(t, "en") for t in english], "text string, lang string"))
+    got = {r["doc_id"]: r for r in quality.apply_quality_rules(docs, references).collect()}
+    assert [i for i, r in got.items() if r["kept"]] == list(range(len(clean)))
+    assert [got[i]["language"] for i in (0, 5, 10)] == [None, None, "en"]
+
+
 def test_held_out_languages(spark, odd):
     rng = random.Random(3)
     kinds = {"aa": WORDS, "bb": "der die und ist nicht ein zu das mit sich auf dem es den auch".split()}
@@ -179,3 +195,69 @@ def test_changed_benchmark_items_are_found(spark, table, odd):
     (row, again) = decontamination.find_benchmark_items(odd, same).collect()
     assert (row["start"], row["end"], row["distance"]) == (0, 3, 0) and row == again
     assert decontamination.find_benchmark_items(odd, benchmark.where("false")).collect() == []
+
+
+@pytest.mark.parametrize("length", [20, 60, 200, 400, 1000])
+def test_heavily_edited_items_are_found_at_any_length(spark, table, length):
+    rng = random.Random(length)
+    items = [(k, _prose(rng, length)) for k in range(20)]
+    edits = decontamination.max_edits(length, 0.8)
+    docs = []
+    for k, text in items:
+        replaced, moved = text.split(), text.split()
+        for at in rng.sample(range(length), edits):
+            replaced[at] = "edited"
+        for _ in range(edits // 2):
+            del moved[rng.randrange(len(moved))]
+            moved.insert(rng.randrange(len(moved)), "edited")
+        docs += [(k, " ".join([_prose(rng, 30), *words, _prose(rng, 30)])) for words in (replaced, moved)]
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+    found = decontamination.find_benchmark_items(table(docs), benchmark).collect()
+    assert all(r["doc_id"] == r["item_id"] and r["distance"] <= edits for r in found)
+    assert len(found) >= 38
+
+
+def _least_edits(words, item):
+    """The fewest edits that make some part of the words equal to the item."""
+    row = [0] * (len(words) + 1)
+    for i, x in enumerate(item, 1):
+        new = [i]
+        for j, y in enumerate(words, 1):
+            new.append(min(row[j - 1] + (x != y), row[j] + 1, new[-1] + 1))
+        row = new
+    return min(row)
+
+
+def test_benchmark_items_match_brute_force(spark, table):
+    rng = random.Random(12)
+    pool = "a b c d e f".split()
+    items = [(k, " ".join(rng.choices(pool, k=rng.randint(1, 14)))) for k in range(30)]
+    docs = [(k, " ".join(rng.choices(pool, k=rng.randint(0, 60)))) for k in range(30)]
+    want = {}
+    for d, text in docs:
+        for k, item in items:
+            edits = _least_edits(text.split(), item.split())
+            if edits <= decontamination.max_edits(len(item.split()), 0.8):
+                want[d, k] = edits
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+    rows = decontamination.find_benchmark_items(table(docs), benchmark).collect()
+    got = {(r["doc_id"], r["item_id"]): r["distance"] for r in rows}
+    assert len(rows) == len(got)
+    assert set(got) <= set(want) and len(got) >= 0.98 * len(want)
+    assert sum(got[x] == want[x] for x in got) >= 0.98 * len(got)
+    assert all(got[x] == 0 for x in want if want[x] == 0)
+
+
+def test_random_tokens_are_found_and_words_are_not(table):
+    """Made-up tokens of 24 random characters, between made-up prose."""
+    import base64
+
+    rng = random.Random(13)
+    tokens = [base64.b64encode(rng.randbytes(18)).decode() for _ in range(40)] + [rng.randbytes(12).hex() for _ in range(40)]
+    docs = [(k, f"{_prose(rng, 30)} {t} {_prose(rng, 30)}") for k, t in enumerate(tokens)]
+    docs += [(100 + k, _prose(rng, 200)) for k in range(40)]
+    found = {r["doc_id"]: r["spans"] for r in secrets.scan_secrets(table(docs)).collect()}
+    texts = dict(docs)
+    hit = [any(texts[k][s["start"] : s["end"]] == t for s in found[k]) for k, t in enumerate(tokens)]
+    assert sum(hit) >= 76
+    assert not any(found[100 + k] for k in range(40))
