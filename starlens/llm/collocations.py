@@ -91,7 +91,7 @@ def _coded(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> tuple
     names = np.array([xxhash.xxh3_64_intdigest(x or "") for x in langs.dictionary.to_pylist()], dtype=np.uint64)
     doc = np.repeat(np.arange(len(rows)), np.diff(bounds))
     codes = mixed(codes ^ names[langs.indices.to_numpy()[doc]]) if len(codes) else codes
-    return starts, ends, codes, doc, np.cumsum(IS_BREAK[data], dtype=np.int64)[starts] + doc if len(starts) else doc
+    return starts, ends, codes, doc, np.searchsorted(np.flatnonzero(IS_BREAK[data]), starts) + doc
 
 
 def count_words(texts: DataFrame, min_count: int) -> DataFrame:
