@@ -8,6 +8,7 @@ from starlens.functions.columns import (
     is_json,
     is_json_array,
     is_json_object,
+    json_array_elements,
     month_ceiling,
     month_start,
     seconds_between,
@@ -24,6 +25,7 @@ __all__ = [
     "is_json",
     "is_json_array",
     "is_json_object",
+    "json_array_elements",
     "month_ceiling",
     "month_start",
     "seconds_between",

@@ -69,9 +69,20 @@ def is_json(text: str | Column) -> Column:
     return F.coalesce(parsed["end"].isNotNull() & (F.size(F.json_object_keys(framed)) == 2), F.lit(False))
 
 
+def json_array_elements(body: str | Column) -> Column:
+    """The elements of a JSON array as JSON texts; NULL unless the text is exactly one valid array.
+
+    One parse does both: the text is read as the first of two arrays, and the
+    second is only reached if the first is valid, complete and alone.
+    """
+    framed = F.concat(F.lit("["), col(body), F.lit(",[]]"))
+    parsed = F.from_json(framed, "array<array<string>>", {"allowSingleQuotes": "false"})
+    return F.when(col(body).rlike(r"^\s*\[") & (F.size(parsed) == 2), parsed[0])
+
+
 def is_json_array(body: str | Column) -> Column:
     """True when the text is one valid JSON value, an array."""
-    return F.coalesce(col(body).rlike(r"^\s*\["), F.lit(False)) & is_json(body)
+    return json_array_elements(body).isNotNull()
 
 
 def is_empty_json_array(body: str | Column) -> Column:

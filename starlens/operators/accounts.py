@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starlens.functions import is_json_array
+from starlens.functions import is_json, is_json_array
 from starlens.sources.profiles import usable_responses
 
 
@@ -65,9 +65,9 @@ def erase_from_events(events: DataFrame, deleted: DataFrame) -> DataFrame:
 def erase_from_star_pages(pages: DataFrame, deleted: DataFrame) -> DataFrame:
     """Saved stargazer pages with the ``user`` of deleted logins set to null inside the body.
 
-    Pages without such a login keep their body as it is. A body that is no JSON
-    array has no items, so nothing is erased in it; such pages belong in
-    quarantine.
+    Pages without such a login keep their body as it is. A broken body, such as
+    one cut short, may hold anyone's data and cannot be read, so it becomes
+    empty; the page has to be fetched again in any case.
     """
 
     def login(element: Column) -> Column:
@@ -86,5 +86,10 @@ def erase_from_star_pages(pages: DataFrame, deleted: DataFrame) -> DataFrame:
     items = F.transform(
         elements, lambda e: F.when(F.array_contains("_gone", login(e)), erased(e)).otherwise(e)
     )
-    body = F.when(F.col("_gone").isNull(), F.col("body")).otherwise(F.concat(F.lit("["), F.array_join(items, ","), F.lit("]")))
+    unreadable = F.col("_digest").isNull() & F.col("body").isNotNull() & ~is_json("body")
+    body = (
+        F.when(unreadable, F.lit(""))
+        .when(F.col("_gone").isNull(), F.col("body"))
+        .otherwise(F.concat(F.lit("["), F.array_join(items, ","), F.lit("]")))
+    )
     return keyed.join(found, "_digest", "left").select(*[body.alias(c) if c == "body" else F.col(c) for c in pages.columns])

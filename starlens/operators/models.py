@@ -7,6 +7,9 @@ forecasts; model fitting uses Spark's own aggregate functions.
 
 from __future__ import annotations
 
+import math
+from fractions import Fraction
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -100,10 +103,12 @@ def association_rules(
     """
     pairs = audience_pairs(facts, actor_col, item_col)
     users = pairs.select(actor_col).distinct().count()
+    # The smallest number of users that meets the bound; half a user less keeps rounding from raising it.
+    least = max(1, math.ceil(Fraction(str(min_support)) * users))
     frequent = (
         pairs.groupBy(F.col(item_col).alias("frequent"))
         .agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") >= min_support * users)
+        .where(F.col("n") >= least)
         .select("frequent")
     )
     baskets = (
@@ -111,7 +116,7 @@ def association_rules(
         .groupBy(actor_col)
         .agg(F.collect_set("frequent").alias("items"))
     )
-    rules = FPGrowth(minSupport=min_support, minConfidence=min_confidence).fit(baskets).associationRules
+    rules = FPGrowth(minSupport=(least - 0.5) / max(users, 1), minConfidence=min_confidence).fit(baskets).associationRules
     return rules.select(
         F.array_sort("antecedent").alias("antecedent"),
         F.col("consequent")[0].alias("consequent"),

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starlens.operators import accounts as ac
+from starlens.operators.persons import persons
 from starlens.plans.ingest import _STOPS_SQL
 from starlens.session import work_path
 from starlens.sources import pages as pg
+from starlens.sources.profiles import first_profiles
 from starlens.sources.sinks import write_table
 from starlens.sources.tables import profile_responses, read_table, star_facts, star_pages, starred_pages
 
@@ -46,6 +48,11 @@ SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY last_seen DESC, lo
 """
 
 
+def accounts_of_one_person(spark: SparkSession, folder: str) -> DataFrame:
+    """The person each profiled login seems to belong to, so that a contact list holds each person once."""
+    return persons(first_profiles(profile_responses(spark, folder)))
+
+
 def erase_deleted_accounts(spark: SparkSession, folder: str) -> DataFrame:
     """The fact table without the logins of accounts that no longer exist; every star still counts."""
     deleted = ac.deleted_logins(profile_responses(spark, folder), starred_pages(spark, folder))

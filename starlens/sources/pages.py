@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starlens.functions import is_empty_json_array, is_json_array
+from starlens.functions import is_empty_json_array, is_json_array, json_array_elements
 from starlens.schemas import STARGAZER_PAGE, STARRED_PAGE
 
 STAR_LISTING = ("crawl_id", "owner", "repo")
@@ -58,26 +58,20 @@ def listing_stops(pages: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def kept_pages(pages: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The pages whose elements count: 200, valid JSON array, before the listing's stop."""
-    stops = listing_stops(pages, keys).select(*keys, "stop_page")
-    before_stop = F.col("stop_page").isNull() | (F.col("page") < F.col("stop_page"))
-    return (
-        pages.join(stops, list(keys), "left")
-        .where(before_stop & (F.col("status") == 200) & is_json_array("body"))
-        .drop("stop_page")
-    )
-
-
 def explode_pages(pages: DataFrame, keys: Sequence[str], page_schema: T.ArrayType) -> DataFrame:
-    """One row per kept element: keys, page, item_index (0-based) and the parsed ``item``.
+    """One row per element of the pages that count: keys, page, item_index (0-based) and the parsed ``item``.
 
-    Elements are parsed one by one, so an element that is no object has NULL
-    fields and does not affect its page.
+    Pages count with status 200 and a valid JSON array, before the listing's
+    stop. Other bodies have no elements, so one parse tells both. Elements are
+    parsed one by one, so an element that is no object has NULL fields and does
+    not affect its page.
     """
-    kept = kept_pages(pages, keys)
-    elements = kept.select(
-        *keys, "page", F.posexplode(F.from_json("body", "array<string>")).alias("item_index", "element")
+    stops = listing_stops(pages, keys).select(*keys, "stop_page")
+    before_stop = F.col("stop_page").isNull() | (F.col("page") < F.col("stop_page"))
+    elements = (
+        pages.join(stops, list(keys), "left")
+        .where(before_stop & (F.col("status") == 200))
+        .select(*keys, "page", F.posexplode(json_array_elements("body")).alias("item_index", "element"))
     )
     return elements.select(
         *keys,
@@ -122,7 +116,7 @@ def parsed_star_pages(star_pages: DataFrame) -> DataFrame:
         *STAR_LISTING,
         "page",
         _stop_condition().alias("is_stop"),
-        F.when(readable, F.transform(F.from_json("body", "array<string>"), star)).alias("items"),
+        F.when(readable, F.transform(json_array_elements("body"), star)).alias("items"),
     )
 
 

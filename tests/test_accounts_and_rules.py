@@ -69,7 +69,8 @@ def test_erased_pages_keep_their_items(spark):
     assert [p for p, _ in got] == [1, 1, 2, 3, 4]
     erased = [{"starred_at": "2024-01-01T00:00:00Z", "user": None}, *page[1:]]
     assert [json.loads(b) for _, b in got[:2]] == [erased, erased]
-    assert [b for _, b in got[2:]] == [other, "[{", None]
+    # A body that was cut short may hold anyone's data.
+    assert [b for _, b in got[2:]] == [other, "", None]
 
 
 def test_erasure_leaves_no_deleted_login_and_changes_nothing_twice(spark, sf001, tmp_path):
@@ -107,3 +108,11 @@ def test_enriched_stargazers_are_written_with_the_whole_user(spark, sf001, tmp_p
     want = refresh.build_enriched_stargazers(spark, sf001)
     assert stars.count() == want.count()
     assert stars.where("enriched").count() == want.where(F.col("enriched")).count()
+
+
+def test_rules_include_the_support_limit(spark):
+    """0.07 * 100 is a little over 7 in floating point."""
+    rows = [(f"u{k}", item) for k in range(100) for item in (["a", "b"] if k < 7 else ["c"])]
+    facts = spark.createDataFrame(rows, "login string, starred_repo string")
+    got = {(*r["antecedent"], r["consequent"], r["users"]) for r in models.association_rules(facts, 0.07, 0.5).collect()}
+    assert got == {("a", "b", 7), ("b", "a", 7)}
