@@ -27,23 +27,26 @@ from starlens.llm.tokens import word_encoder
 from starlens.session import work_path
 
 #: For each control byte, the lengths of its four numbers.
-LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
+LENGTHS = ((np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1).astype(np.uint8)
 
 
 def encode_ranks(ranks: np.ndarray) -> tuple[bytes, bytes]:
     """Control bytes and data bytes of some numbers below 2^32."""
-    ranks = ranks.astype("<u4")
-    more = (ranks > 0xFF).astype(np.uint8) + (ranks > 0xFFFF) + (ranks > 0xFFFFFF)
-    four = np.append(more, np.zeros(-len(more) % 4, np.uint8)).reshape(-1, 4)
-    control = (four << np.array([0, 2, 4, 6], np.uint8)).sum(axis=1, dtype=np.uint8)
-    used = np.arange(4) <= more[:, None]
-    return control.tobytes(), ranks.view(np.uint8).reshape(-1, 4)[used].tobytes()
+    # Few vocabularies need more than two bytes.
+    ranks = ranks.astype("<u2" if ranks.max(initial=0) <= 0xFFFF else "<u4")
+    more = (ranks > 0xFF).astype(np.uint8)
+    for limit in (0xFFFF, 0xFFFFFF)[: ranks.itemsize - 2]:
+        more += ranks > limit
+    four = np.append(more, np.zeros(-len(more) % 4, np.uint8)).reshape(-1, 4).T
+    control = four[0] | four[1] << 2 | four[2] << 4 | four[3] << 6
+    used = np.arange(ranks.itemsize, dtype=np.uint8) <= more[:, None]
+    return control.tobytes(), ranks.view(np.uint8).reshape(-1, ranks.itemsize)[used].tobytes()
 
 
 def decode_ranks(control: bytes, data: bytes, n: int) -> np.ndarray:
     """The n numbers that ``encode_ranks`` encoded."""
     lengths = LENGTHS[np.frombuffer(control, np.uint8)].ravel()[:n]
-    starts = np.cumsum(lengths) - lengths
+    starts = np.cumsum(lengths, dtype=np.int64) - lengths
     raw = np.append(np.frombuffer(data, np.uint8), np.zeros(3, np.uint8))
     out = raw[starts].astype(np.uint32)
     for k in range(1, int(lengths.max(initial=1))):
