@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starlens.functions import month_start, valid_login
 from starlens.operators import events as ev
 from starlens.operators import growth as g
+from starlens.operators.cooccurrence import shared_users
 from starlens.plans.ingest import _STOPS_SQL
 from starlens.session import use_utc, work_path
 from starlens.sources import pages as pg
 from starlens.sources import profiles as pr
 from starlens.sources.sinks import write_table
-from starlens.sources.tables import profile_responses, star_facts, star_pages, starred_pages
+from starlens.sources.tables import profile_responses, star_facts, star_pages, starred_pages, watchlist
 
 
 def enriched_stars(pages: DataFrame, responses: DataFrame, starred: DataFrame) -> DataFrame:
@@ -132,3 +134,94 @@ def run_refresh_growth_curves(spark: SparkSession, pages_path: str, facts_path:
     write_table(spark.read.parquet(path).select(*facts.columns), facts_path, mode="append")
     write_table(g.cumulative_stars(spark.read.parquet(facts_path)), f"{out_path}/growth")
     write_table(pg.quarantined_pages(pages), f"{out_path}/quarantine")
+
+
+def compare_repos(watched: DataFrame, stars: DataFrame, profiles: DataFrame) -> DataFrame:
+    """One row per watched repository: its stargazers, peak month, nearest rival, loyal users and reachable contacts.
+
+    ``watched`` holds distinct names, ``stars`` one row (starred_repo, login,
+    first_at) per stargazer of these, ``profiles`` one row (login, profile) per
+    account. A stargazer without a star time counts everywhere but in the
+    times and the peak. Ties go to the earliest month and to the smallest name.
+    """
+    sizes = stars.groupBy("starred_repo").agg(F.count(F.lit(1)).alias("stargazers"), F.min("first_at").alias("first_starred_at"))
+    months = stars.where("first_at IS NOT NULL").groupBy("starred_repo", month_start("first_at").alias("month")).count()
+    peaks = months.groupBy("starred_repo").agg(F.min(F.struct(-F.col("count"), "month"))["month"].alias("peak_month"))
+    pairs = shared_users(stars.select("login", "starred_repo")).select(
+        F.explode(F.array(F.struct("item_a", "item_b"), F.struct(F.col("item_b").alias("item_a"), F.col("item_a").alias("item_b")))).alias("p"), "n"
+    )
+    rivals = pairs.groupBy(F.col("p.item_a").alias("starred_repo")).agg(
+        F.min(F.struct((-F.col("n")).alias("less"), F.col("p.item_b").alias("repo"))).alias("r")
+    )
+    rivals = rivals.select("starred_repo", F.col("r.repo").alias("closest_repo"), (-F.col("r.less")).alias("shared"))
+    loyal = stars.groupBy("login").agg(F.count(F.lit(1)).alias("repos"), F.min("starred_repo").alias("starred_repo"))
+    loyal = loyal.where("repos = 1").groupBy("starred_repo").agg(F.count(F.lit(1)).alias("exclusive"))
+    reachable = profiles.where("profile.email <> ''").select("login")
+    contacts = stars.join(reachable, "login", "left_semi").groupBy("starred_repo").agg(F.count(F.lit(1)).alias("contacts"))
+    report = watched
+    for part in (sizes, peaks, rivals, loyal, contacts):
+        report = report.join(part, "starred_repo", "left")
+    return report.na.fill(0, ["stargazers", "shared", "exclusive", "contacts"]).select(
+        "starred_repo", "stargazers", "first_starred_at", "peak_month", "closest_repo", "shared", "exclusive", "contacts"
+    )
+
+
+def _watched_report(spark: SparkSession, entries: DataFrame, pages: DataFrame, responses: DataFrame) -> DataFrame:
+    watched = ev.validate_watchlist(entries).where("valid").select("starred_repo").distinct()
+    listed = ev.restrict_to_watchlist(pg.ingest_star_pages(pages), entries).where(valid_login())
+    path = work_path(spark, "watched-stars")
+    listed.groupBy("starred_repo", "login").agg(F.min("starred_at").alias("first_at")).write.parquet(path)
+    return compare_repos(watched, spark.read.parquet(path), pr.first_profiles(responses))
+
+
+def ecosystem_report(spark: SparkSession, folder: str) -> DataFrame:
+    """All watched repositories compared, from the saved responses in ``folder``."""
+    return _watched_report(spark, watchlist(spark, folder), star_pages(spark, folder), profile_responses(spark, folder))
+
+
+ECOSYSTEM_REPORT_SQL = f"""
+WITH {_STOPS_SQL},
+watched AS (
+  SELECT DISTINCT starred_repo FROM watchlist
+  WHERE len(string_split(starred_repo, '/')) = 2 AND split_part(starred_repo, '/', 1) <> ''
+    AND split_part(starred_repo, '/', 2) <> ''
+),
+stars AS (
+  SELECT starred_repo, login, min(starred_at) AS first_at
+  FROM (SELECT owner || '/' || repo AS starred_repo, json_extract_string(item, '$.user.login') AS login,
+               CAST(json_extract_string(item, '$.starred_at') AS TIMESTAMPTZ) AS starred_at FROM items)
+  WHERE login <> '' AND starred_repo IN (FROM watched) GROUP BY 1, 2
+),
+peaks AS (
+  SELECT starred_repo, month FROM (
+    SELECT starred_repo, CAST(date_trunc('month', first_at AT TIME ZONE 'UTC') AS DATE) AS month, count(*) AS n
+    FROM stars WHERE first_at IS NOT NULL GROUP BY 1, 2)
+  QUALIFY row_number() OVER (PARTITION BY starred_repo ORDER BY n DESC, month) = 1
+),
+rivals AS (
+  SELECT a.starred_repo, b.starred_repo AS rival, count(*) AS n
+  FROM stars a JOIN stars b ON a.login = b.login AND a.starred_repo <> b.starred_repo GROUP BY 1, 2
+  QUALIFY row_number() OVER (PARTITION BY a.starred_repo ORDER BY n DESC, rival) = 1
+),
+reachable AS (
+  SELECT login FROM (
+    SELECT login, arg_min(body, attempt) AS body FROM profile_responses
+    WHERE status = 200 AND (CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END) GROUP BY 1)
+  WHERE json_extract_string(body, '$.email') <> ''
+)
+SELECT starred_repo, count(login) AS stargazers, min(first_at) AS first_starred_at, any_value(month) AS peak_month,
+       any_value(rival) AS closest_repo, coalesce(any_value(n), 0) AS shared,
+       count(login) FILTER (login NOT IN (SELECT login FROM stars GROUP BY 1 HAVING count(*) > 1)) AS exclusive,
+       count(login) FILTER (login IN (FROM reachable)) AS contacts
+FROM watched LEFT JOIN stars USING (starred_repo) LEFT JOIN peaks USING (starred_repo) LEFT JOIN rivals USING (starred_repo)
+GROUP BY 1
+"""
+
+
+def run_ecosystem_report(spark: SparkSession, folder: str, out_path: str) -> None:
+    """Write the report, the invalid watchlist entries and the unreadable pages as tables below ``out_path``."""
+    use_utc(spark)
+    entries, pages = watchlist(spark, folder), star_pages(spark, folder)
+    write_table(_watched_report(spark, entries, pages, profile_responses(spark, folder)), f"{out_path}/report")
+    write_table(ev.validate_watchlist(entries).where("NOT valid"), f"{out_path}/invalid_entries")
+    write_table(pg.quarantined_pages(pages), f"{out_path}/quarantine")
