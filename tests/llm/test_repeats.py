@@ -10,7 +10,7 @@ import pytest
 
 from starlens.llm.repeats import Windows, repeated_spans
 from starlens.llm.suffix_arrays import cut_repeated_bytes, repeated_in_suffix_array, suffix_order
-from starlens.llm.suffix_trees import cut_repeated_words, repeated_in_suffix_tree
+from starlens.llm.suffix_trees import cut_repeated_words, prefix_groups, repeated_in_suffix_trees, tree_of
 from starlens.llm.text import keyed_texts
 
 
@@ -66,7 +66,7 @@ def test_a_phrase_in_many_documents_is_split(table, words, shared):
     phrase = rng.choices(letters, k=shared)
     texts = [[*rng.choices(letters, k=60), *phrase, *rng.choices(letters, k=60)] for _ in range(150)]
     texts += [texts[0][30:], texts[1][5:110], texts[2], ["a"] * 130]
-    find = repeated_in_suffix_tree if words else repeated_in_suffix_array
+    find = repeated_in_suffix_trees if words else repeated_in_suffix_array
 
     def bounded(runs, size):
         assert sum(r.nbytes for r in runs) <= 2 * shard + 2 * size * runs[0].itemsize
@@ -94,7 +94,7 @@ def test_suffix_order_in_memory_and_on_disk():
             assert suffix_order(s, 1000, budget).tolist() == sorted(range(len(s)), key=lambda i, s=s: s[i:].tobytes())
 
 
-@pytest.mark.parametrize("finder", [repeated_in_suffix_array, repeated_in_suffix_tree])
+@pytest.mark.parametrize("finder", [repeated_in_suffix_array, repeated_in_suffix_trees])
 def test_finders_agree_with_counting(finder):
     rng = np.random.default_rng(5)
     for _ in range(100):
@@ -103,3 +103,35 @@ def test_finders_agree_with_counting(finder):
         counts = Counter(r[i : i + size].tobytes() for r in runs for i in range(len(r) - size + 1))
         want = [i + size <= len(r) and counts[r[i : i + size].tobytes()] > 1 for r in runs for i in range(len(r))]
         assert finder(runs, size).tolist() == want
+
+
+def test_longer_prefixes_split_what_does_not_fit():
+    rng = np.random.default_rng(7)
+    size, leaves = 6, 10
+    words = np.append(rng.integers(1, 4, 3000), np.zeros(size, dtype=np.int64))
+    suffixes = np.arange(3000 - size)
+    groups = list(prefix_groups(words, suffixes, size, leaves))
+    tree = {int(s): k for k, g in enumerate(groups) for s in g}
+    assert len(tree) == sum(map(len, groups))
+    windows = Counter(tuple(words[s : s + size]) for s in suffixes)
+    homes = {}
+    for s in suffixes.tolist():
+        window = tuple(words[s : s + size])
+        if windows[window] > 1:
+            assert homes.setdefault(window, tree[s]) == tree[s]
+    for g in groups:
+        assert len(g) < 2 * leaves or len({tuple(words[s : s + size]) for s in g}) == 1
+
+
+@pytest.mark.parametrize("leaves", [1, 4, 1000])
+def test_trees_of_any_size_find_the_same(leaves):
+    rng = np.random.default_rng(leaves)
+    for _ in range(50):
+        runs = [rng.integers(0, 3, rng.integers(5, 25)).astype(np.uint64) for _ in range(4)]
+        assert (repeated_in_suffix_trees(runs, 5, leaves) == repeated_in_suffix_trees(runs, 5)).all()
+
+
+def test_nodes_lie_where_neighbouring_leaves_part():
+    words = np.array([2, 1, 3, 2, 1, 4, 2, 1, 3] + [0] * 9)
+    order, depth = tree_of(words, np.array([0, 3, 6]), np.array([9, 6, 3]))
+    assert (order.tolist(), depth.tolist()) == ([6, 0, 3], [3, 2])
