@@ -50,6 +50,8 @@ PART = 1 << 21
 PLACE_BITS = 22
 #: Bytes of runs from which on a finder gets no further key, and above which a key is split.
 SHARD = 2 << 20
+#: Runs, of some 50 bytes each, that may be broadcast to fetch their text.
+FEW_RUNS = 200_000
 
 
 @dataclass(frozen=True)
@@ -244,23 +246,15 @@ def _repeats(texts: DataFrame, w: Windows, finder: Finder, shard: int) -> DataFr
     distinct = differing.groupBy("key", "digest").agg(
         F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_id", "text_hash", "start", "windows")).alias("at")
     )
-    wanted = distinct.groupBy("at.doc_id", "at.text_hash").agg(
-        F.collect_list(F.struct("key", "digest", "copies", "at.start", "at.windows")).alias("wanted")
-    )
-    contents = join_documents(texts, wanted).select("text", "wanted")
-    contents = contents.mapInArrow(
-        lambda batches: _contents(batches, w), "key bigint, digest bigint, copies bigint, content binary"
-    )
     split = None
     # Under grams as long as a window, a key's runs repeat one window, so at most ``size`` of them differ.
     if w.gram < w.size:
         length = (F.col("at.windows") + (w.size - 1)) * np.dtype(w.dtype).itemsize
-        # Few enough to broadcast, as each stands for more than a shard of text.
         large = cut_lineage(distinct.groupBy("key").agg(F.sum(length).alias("bytes")).where(F.col("bytes") > shard).select("key"))
         if not large.isEmpty():
-            contents = cut_lineage(contents)
-            split = _split_repeats(contents.join(F.broadcast(large), "key"), w, finder, shard)
-            contents = contents.join(F.broadcast(large), "key", "left_anti")
+            split = _split_repeats(_fetch(texts, distinct.join(large, "key"), w, few=FEW_RUNS), w, finder, shard)
+            distinct = distinct.join(large, "key", "left_anti")
+    contents = _fetch(texts, distinct, w)
     found = (
         contents.repartition("key")
         .sortWithinPartitions("key", "digest")
@@ -279,6 +273,26 @@ def _repeats(texts: DataFrame, w: Windows, finder: Finder, shard: int) -> DataFr
     return whole.unionByName(partly)
 
 
+def _fetch(texts: DataFrame, distinct: DataFrame, w: Windows, few: int = 0) -> DataFrame:
+    """(key, digest, copies, content) of distinct runs, read out of the documents they lie in.
+
+    With ``few``, the result is written out, and up to that many runs are sent
+    to the documents, which then need no shuffle.
+    """
+    wanted = distinct.groupBy("at.doc_id", "at.text_hash").agg(
+        F.collect_list(F.struct("key", "digest", "copies", "at.start", "at.windows")).alias("wanted")
+    )
+    if few:
+        wanted = cut_lineage(wanted)
+        if (wanted.agg(F.sum(F.size("wanted"))).first()[0] or 0) <= few:
+            wanted = F.broadcast(wanted)
+    contents = join_documents(texts, wanted).select("text", "wanted")
+    contents = contents.mapInArrow(
+        lambda batches: _contents(batches, w), "key bigint, digest bigint, copies bigint, content binary"
+    )
+    return cut_lineage(contents) if few else contents
+
+
 def _split_repeats(contents: DataFrame, w: Windows, finder: Finder, shard: int) -> DataFrame:
     """What ``_found`` returns, for runs whose keys have too much text to meet in one task."""
     runs = contents.select(F.col("key").alias("doc_id"), F.col("content").alias("text"), F.col("digest").alias("text_hash"))
