@@ -40,30 +40,40 @@ def star_sessions(
     # Runs of rows within one bucket. At most bucket_seconds / gap_seconds of them fit into a bucket.
     wr = Window.partitionBy("login", "bucket").orderBy("us")
     apart = F.coalesce(F.col("us") - F.lag("us").over(wr) > gap, F.lit(False))
-    runs = (
+    run = ["login", "bucket", "run"]
+    items = (
         rows.withColumn("apart", apart.cast("int"))
         .withColumn("run", F.sum("apart").over(wr))
-        .groupBy("login", "bucket", "run")
-        .agg(
-            F.min("us").alias("start_us"),
-            F.max("us").alias("end_us"),
-            F.count(F.lit(1)).alias("stars"),
-            F.collect_set("item").alias("items"),
-        )
+        .groupBy(*run, "item")
+        .agg(F.min("us").alias("start_us"), F.max("us").alias("end_us"), F.count(F.lit(1)).alias("stars"))
     )
-    # Runs that continue across a bucket border form one session.
+    runs = items.groupBy(*run).agg(
+        F.min("start_us").alias("start_us"),
+        F.max("end_us").alias("end_us"),
+        F.sum("stars").alias("stars"),
+        F.count("item").alias("repos"),
+    )
+    # Runs that continue across a bucket border form one session. Only bounds and counts pass this window.
     wl = Window.partitionBy("login").orderBy("start_us")
     new = F.coalesce(F.col("start_us") - F.lag("end_us").over(wl) > gap, F.lit(True))
+    runs = (
+        runs.withColumn("new", new)
+        .withColumn("session", F.sum(F.col("new").cast("int")).over(wl))
+        .withColumn("continued", ~F.col("new") | ~F.lead("new", 1, True).over(wl))
+    )
+    # Their counts may hold an item twice, so the items of continued runs are counted again.
+    continued = items.join(runs.where("continued").select(*run, "session"), run)
+    continued = continued.groupBy("login", "session").agg(F.count_distinct("item").alias("across"))
     sessions = (
-        runs.withColumn("new", new.cast("int"))
-        .withColumn("session", F.sum("new").over(wl))
-        .groupBy("login", "session")
+        runs.groupBy("login", "session")
         .agg(
             F.min("start_us").alias("start_us"),
             F.max("end_us").alias("end_us"),
             F.sum("stars").alias("stars"),
-            F.size(F.array_distinct(F.flatten(F.collect_list("items")))).alias("repos"),
+            F.max("repos").alias("repos"),
         )
+        .join(continued, ["login", "session"], "left")
+        .withColumn("repos", F.coalesce("across", "repos").cast("int"))
     )
     return sessions.select(
         F.col("login").alias(actor_col),

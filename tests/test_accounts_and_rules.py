@@ -116,3 +116,45 @@ def test_rules_include_the_support_limit(spark):
     facts = spark.createDataFrame(rows, "login string, starred_repo string")
     got = {(*r["antecedent"], r["consequent"], r["users"]) for r in models.association_rules(facts, 0.07, 0.5).collect()}
     assert got == {("a", "b", 7), ("b", "a", 7)}
+
+
+def _watched_pages(spark, crawls):
+    """Made-up saved listings: per crawl, repository -> [(login, month and day as a number or None)]."""
+    rows = []
+    for crawl, listings in enumerate(crawls):
+        for repo, stars in listings.items():
+            items = [{"starred_at": d and f"2024-{d // 100:02d}-{d % 100:02d}T00:00:00Z", "user": {"login": u}} for u, d in stars]
+            rows.append((crawl, "o", repo, 1, 200, dt.datetime(2024, 6, 1), json.dumps(items)))
+    rows.append((0, "o", "a", 2, 200, dt.datetime(2024, 6, 1), "[{"))
+    return spark.createDataFrame(rows, "crawl_id bigint, owner string, repo string, page int, status int, fetched_at timestamp, body string")
+
+
+def test_ecosystem_report_ties_and_repeated_crawls(spark, tmp_path):
+    crawl = {
+        "a": [("u1", 201), ("u2", 105), ("u3", None), ("", 101)],
+        "b": [("u1", 301)],
+        "c": [("u2", 301), ("u4", 301)],
+        "unwatched": [("u3", 101)],
+    }
+    watched = spark.createDataFrame([("o/a",), ("o/a",), ("o/b",), ("o/c",), ("o/none",), ("broken",)], "starred_repo string")
+    # Made-up contacts.
+    mails = [("u1", "u1@example.org"), ("u2", ""), ("u4", None), ("u9", "u9@example.org")]
+    answers = [(u, 1, 200, dt.datetime(2024, 6, 1), json.dumps({"login": u, "email": m})) for u, m in mails]
+    responses = spark.createDataFrame(answers, "login string, attempt int, status int, fetched_at timestamp, body string")
+    results = []
+    for n in (1, 2):
+        folder = str(tmp_path / f"crawled-{n}")
+        watched.write.parquet(f"{folder}/watchlist.parquet")
+        responses.write.parquet(f"{folder}/profile_responses.parquet")
+        _watched_pages(spark, [crawl] * n).write.parquet(f"{folder}/star_pages.parquet")
+        refresh.run_ecosystem_report(spark, folder, f"{folder}/out")
+        report = spark.read.parquet(f"{folder}/out/report")
+        results.append({r[0]: tuple(r[1:]) for r in report.collect()})
+        assert [r[0] for r in spark.read.parquet(f"{folder}/out/invalid_entries").collect()] == ["broken"]
+        assert spark.read.parquet(f"{folder}/out/quarantine").count() == 1
+    assert results[0] == results[1] == {
+        "o/a": (3, dt.datetime(2024, 1, 5), dt.date(2024, 1, 1), "o/b", 1, 1, 1),
+        "o/b": (1, dt.datetime(2024, 3, 1), dt.date(2024, 3, 1), "o/a", 1, 0, 1),
+        "o/c": (2, dt.datetime(2024, 3, 1), dt.date(2024, 3, 1), "o/a", 1, 1, 0),
+        "o/none": (0, None, None, None, 0, 0, 0),
+    }
