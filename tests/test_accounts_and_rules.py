@@ -5,11 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import itertools
 import json
+import random
 
 from pyspark.sql import functions as F
 
 from starlens.operators import accounts as ac
 from starlens.operators import cooccurrence, models
+from starlens.operators.activity import star_sessions
 from starlens.plans import accounts, growth, refresh
 from tests.oracle import normalise, spark_rows
 
@@ -158,3 +160,22 @@ def test_ecosystem_report_ties_and_repeated_crawls(spark, tmp_path):
         "o/c": (2, dt.datetime(2024, 3, 1), dt.date(2024, 3, 1), "o/a", 1, 1, 0),
         "o/none": (0, None, None, None, 0, 0, 0),
     }
+
+
+def test_sessions_across_midnights_count_an_item_once(spark):
+    rng = random.Random(11)
+    start = dt.datetime(2024, 1, 1, 20)
+    rows = [(u, f"r{rng.randrange(12)}" if rng.random() < 0.9 else None, start + dt.timedelta(minutes=m))
+            for u in ("a", "b") for m in itertools.accumulate(rng.choice((5, 20, 30, 31)) for _ in range(300))]
+    want = []
+    for user in ("a", "b"):
+        session = []
+        for _, repo, at in [r for r in rows if r[0] == user]:
+            if session and at - session[-1][1] > dt.timedelta(minutes=30):
+                want.append((user, session))
+                session = []
+            session.append((repo, at))
+        want.append((user, session))
+    want = [(u, s[0][1], s[-1][1], len(s), len({r for r, _ in s} - {None})) for u, s in want]
+    facts = spark.createDataFrame(rows, "login string, starred_repo string, starred_at timestamp")
+    assert sorted(map(tuple, star_sessions(facts).collect())) == want
