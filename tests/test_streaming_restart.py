@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import random
 import tempfile
@@ -13,6 +14,8 @@ from starlens.operators.growth import cumulative_stars, fill_quiet_months
 from starlens.sources import pages as pg
 from starlens.sources.profiles import first_profiles
 from starlens.streaming import jobs as streams
+from starlens.streaming.batches import ChangeLog
+from starlens.streaming.jobs import MONTHLY_SCHEMA
 from starlens.streaming.pages import read_ingested_events, run_resumable_page_ingestion
 from tests.oracle import normalise, spark_rows
 
@@ -156,3 +159,18 @@ def test_watermarked_months_are_emitted_once_and_late_rows_dropped(spark):
         for r in spark.read.schema(streams.WATERMARKED_SCHEMA).parquet(os.path.join(out, "data")).collect()
     )
     assert got == [("2023-01-01", "a/x", 3), ("2023-01-01", "b/y", 1), ("2023-02-01", "a/x", 1), ("2023-05-01", "a/x", 1)]
+
+
+def test_a_late_batch_reads_only_the_folders_of_its_repositories(spark, tmp_path):
+    log = ChangeLog(spark, str(tmp_path / "log"), MONTHLY_SCHEMA, ["date_month", "starred_repo"], bucket_by="starred_repo")
+    month = dt.date(2024, 1, 1)
+    first = spark.createDataFrame([(month, f"o/r{k}", k) for k in range(100)] + [(month, None, 7)], MONTHLY_SCHEMA)
+    late = spark.createDataFrame([(month, "o/r3", 50), (month, None, 8)], MONTHLY_SCHEMA)
+    log.append(first, 0)
+    log.append(late, 1)
+    near = log.read_with(late)
+    assert len({f.rsplit("/", 2)[1] for f in near.inputFiles()}) <= 2
+    found = {r["starred_repo"]: r["count_monthly"] for r in near.collect()}
+    assert (found["o/r3"], found[None]) == (50, 8) and len(found) < 101
+    assert log.read().count() == 101
+    assert log.read_with(late.limit(0)).isEmpty()
