@@ -22,10 +22,13 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: Weights that are added to scores in one step.
+STEP = 4_000_000
+
 PAIR_SCHEMA = T.StructType(
     [
         T.StructField("item_a", T.StringType(), False),
@@ -183,3 +186,70 @@ def ordered_first_counts(
 
     partial = tiled.groupBy("ub", "ga", "gb").applyInPandas(tile, PAIR_SCHEMA)
     return partial.groupBy("item_a", "item_b").agg(F.sum("n").cast("bigint").alias("n"))
+
+
+def best_missing_items(
+    pairs: DataFrame,
+    similar: DataFrame,
+    k: int,
+    users_per_block: int = 4096,
+    items_per_group: int = 512,
+    sizing: DataFrame | None = None,
+) -> DataFrame:
+    """(user, rank, item, score): each user's ``k`` items of largest score among those they lack.
+
+    ``pairs`` holds distinct (user, item) rows; ``similar`` is (src, dst,
+    weight), with weights above 0. An item's score is the sum of its weights
+    from the user's items; equal scores rank by name. A tile scores a block of
+    users against a group of items and returns ``k`` rows a user, so the scores
+    themselves are never shuffled. ``sizing`` is as in :func:`shared_users`.
+    """
+    blocks, groups = _block_counts(pairs if sizing is None else sizing, "user", "item", users_per_block, items_per_group)
+
+    def group(item: str) -> Column:
+        return F.pmod(F.xxhash64(item), F.lit(groups)).cast("int").alias("g")
+
+    held = pairs.select(F.pmod(F.xxhash64("user"), F.lit(blocks)).cast("int").alias("ub"), "user", "item")
+    near = held.select("ub", F.col("item").alias("src")).distinct().join(similar, "src")
+    near = near.select("ub", group("dst"), "src", "dst", "weight").toDF("ub", "g", "src", "dst", "weight")
+    if groups > 1:
+        # An item is needed where it adds to a score, and in its own group, which must not offer it again.
+        needed = similar.select(F.col("src").alias("item"), group("dst")).union(similar.select("src", group("src")))
+        held = held.join(needed.distinct(), "item")
+    else:
+        held = held.withColumn("g", F.lit(0))
+
+    def tile(held: pd.DataFrame, near: pd.DataFrame) -> pd.DataFrame:
+        if held.empty or near.empty:
+            return pd.DataFrame({"user": [], "rank": [], "item": [], "score": []})
+        near = near.sort_values(["src", "dst"])
+        starts = np.flatnonzero(~near["src"].duplicated().to_numpy())
+        lengths = np.diff(np.append(starts, len(near)))
+        items = np.sort(near["dst"].unique())
+        to, weight = pd.Index(items).get_indexer(near["dst"]), near["weight"].to_numpy()
+        user, users = pd.factorize(held["user"])
+        own = pd.Index(items).get_indexer(held["item"])
+        src = pd.Index(near["src"].to_numpy()[starts]).get_indexer(held["item"])
+        scores = np.zeros(len(users) * len(items))
+        # In order of the items, so that sums do not depend on the order of rows.
+        order = np.lexsort((src, user))
+        order = order[src[order] >= 0]
+        reach = np.cumsum(lengths[src[order]])
+        for rows in np.split(order, np.searchsorted(reach, np.arange(STEP, reach[-1] if len(reach) else 0, STEP))):
+            n = lengths[src[rows]]
+            at = np.repeat(starts[src[rows]] - np.cumsum(n) + n, n) + np.arange(n.sum())
+            np.add.at(scores, np.repeat(user[rows], n) * len(items) + to[at], weight[at])
+        scores = scores.reshape(len(users), len(items))
+        scores[user[own >= 0], own[own >= 0]] = 0
+        best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
+        top = np.take_along_axis(scores, best, axis=1)
+        u, r = np.nonzero(top)
+        return pd.DataFrame({"user": users[u], "rank": r + 1, "item": items[best[u, r]], "score": top[u, r]})
+
+    keys = ["ub", "g"]
+    schema = "user string, rank int, item string, score double"
+    best = held.groupBy(*keys).cogroup(near.groupBy(*keys)).applyInPandas(tile, schema)
+    if groups == 1:
+        return best
+    w = Window.partitionBy("user").orderBy(F.col("score").desc(), F.col("item").asc())
+    return best.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)

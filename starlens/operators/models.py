@@ -11,45 +11,27 @@ import math
 from fractions import Fraction
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starlens.operators.audience import audience_pairs, pairwise_overlap
+from starlens.operators.cooccurrence import best_missing_items
 from starlens.operators.growth import _month_rows, monthly_counts
+from starlens.session import cut_lineage
 
 
 def recommend_items(facts: DataFrame, k: int = 10, actor_col: str = "login", item_col: str = "starred_repo") -> DataFrame:
     """Top-k unstarred items per user by item-to-item audience similarity.
 
     score(user, item) = sum of Jaccard similarities between ``item`` and each
-    item the user starred. Candidates come from joining each (user, starred
-    item) with that item's similar items; partial sums are combined per
-    (user, candidate) before the ranking window, which holds at most one row
-    per item for a user.
+    item the user starred, computed for blocks of users and groups of items.
     """
-    pairs = audience_pairs(facts, actor_col, item_col)
+    pairs = audience_pairs(facts, actor_col, item_col).toDF("user", "item")
     sim = pairwise_overlap(facts, actor_col, item_col).select("repo_a", "repo_b", "jaccard")
-    both = sim.select(F.col("repo_a").alias("src"), F.col("repo_b").alias("dst"), "jaccard").unionByName(
-        sim.select(F.col("repo_b").alias("src"), F.col("repo_a").alias("dst"), "jaccard")
-    )
-    scored = (
-        pairs.select(F.col(actor_col).alias("user"), F.col(item_col).alias("src"))
-        .join(both, "src")
-        .groupBy("user", "dst")
-        .agg(F.sum("jaccard").alias("score"))
-    )
-    owned = pairs.select(F.col(actor_col).alias("user"), F.col(item_col).alias("dst"))
-    fresh = scored.join(owned, ["user", "dst"], "left_anti")
-    w = Window.partitionBy("user").orderBy(F.col("score").desc(), F.col("dst").asc())
-    return (
-        fresh.withColumn("rank", F.row_number().over(w).cast("int"))
-        .where(F.col("rank") <= k)
-        .select(
-            F.col("user").alias(actor_col),
-            "rank",
-            F.col("dst").alias("recommended_repo"),
-            "score",
-        )
+    both = cut_lineage(sim.union(sim.select("repo_b", "repo_a", "jaccard")).toDF("src", "dst", "weight"))
+    sizing = facts.select(F.col(actor_col).alias("user"), F.col(item_col).alias("item"))
+    return best_missing_items(pairs, both, k, sizing=sizing).select(
+        F.col("user").alias(actor_col), "rank", F.col("item").alias("recommended_repo"), "score"
     )
 
 

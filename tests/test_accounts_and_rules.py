@@ -7,6 +7,7 @@ import itertools
 import json
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from starlens.operators import accounts as ac
@@ -179,3 +180,20 @@ def test_sessions_across_midnights_count_an_item_once(spark):
     want = [(u, s[0][1], s[-1][1], len(s), len({r for r, _ in s} - {None})) for u, s in want]
     facts = spark.createDataFrame(rows, "login string, starred_repo string, starred_at timestamp")
     assert sorted(map(tuple, star_sessions(facts).collect())) == want
+
+
+@pytest.mark.parametrize("items_per_group", [3, 512])
+def test_best_missing_items_over_several_groups_and_blocks(spark, items_per_group):
+    rng = random.Random(5)
+    items = [f"r{i:02}" for i in range(14)]
+    held = {f"u{u}": set(rng.sample(items, rng.randint(1, 9))) for u in range(40)}
+    weights = {(a, b): rng.randint(1, 8) / 8 for a in items for b in items if a != b and rng.random() < 0.5}
+    want = set()
+    for user, own in held.items():
+        scores = {b: sum(weights.get((a, b), 0) for a in own) for b in items if b not in own}
+        best = sorted((-score, b) for b, score in scores.items() if score)[:4]
+        want |= {(user, rank, b, -score) for rank, (score, b) in enumerate(best, 1)}
+    pairs = spark.createDataFrame([(u, i) for u, own in held.items() for i in own], "user string, item string")
+    similar = spark.createDataFrame([(a, b, w) for (a, b), w in weights.items()], "src string, dst string, weight double")
+    got = cooccurrence.best_missing_items(pairs, similar, 4, users_per_block=7, items_per_group=items_per_group)
+    assert sorted(map(tuple, got.select("user", "rank", "item", "score").collect())) == sorted(want)
