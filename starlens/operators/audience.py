@@ -399,28 +399,53 @@ def totals_by_level(facts: DataFrame, time_col: str = "starred_at", actor_col: s
 
     Columns: scope, period, owner, item, year, month, stars, stargazers. What a
     level does not tell apart is NULL; so are the owner and item of rows without
-    one, which ``scope`` distinguishes. Rows are first counted per user and
-    month, and each user once per group of every level after that.
+    one, which ``scope`` distinguishes. Rows are first counted per user, item and
+    month. All of a user's counts then lie in one partition, where sorting marks
+    the first one in each group of every level. Groups of the finest level sum
+    these marks, so the levels themselves are made from few rows.
     """
     per_user = facts.groupBy(
-        F.substring_index(item_col, "/", 1).alias("owner"),
-        item_col,
-        F.year(time_col).alias("year"),
-        F.month(time_col).alias("month"),
-        _audience_login(actor_col).alias("actor"),
+        item_col, F.year(time_col).alias("year"), F.month(time_col).alias("month"), _audience_login(actor_col).alias("actor")
     ).agg(F.count(F.lit(1)).alias("n"))
+    marked = per_user.withColumn("owner", F.substring_index(item_col, "/", 1))
     scopes = {"all": [], "owner": ["owner"], "repository": ["owner", item_col]}
     periods = {"all": [], "year": ["year"], "month": ["year", "month"]}
-    columns = ["owner", item_col, "year", "month", "actor"]
-    sets = [[F.col(c) for c in [*scope, *period, "actor"]] for scope in scopes.values() for period in periods.values()]
-
-    def level(names: dict[str, list[str]], finest: str, middle: str) -> Column:
-        low, mid, high = reversed(names)
-        return F.when(F.grouping(finest) == 0, low).when(F.grouping(middle) == 0, mid).otherwise(high)
-
-    users = per_user.groupingSets(sets, *columns).agg(
-        level(scopes, item_col, "owner").alias("scope"), level(periods, "month", "year").alias("period"), F.sum("n").alias("n")
-    )
-    return users.groupBy("scope", "period", "owner", item_col, "year", "month").agg(
-        F.sum("n").alias("stars"), F.count("actor").alias("stargazers")
+    levels = {(scope, period): scopes[scope] + periods[period] for scope in scopes for period in periods}
+    # Each order sorts the groups of several levels together.
+    orders = [["owner", item_col, "year", "month"], ["owner", "year", "month"], ["year", "month"]]
+    firsts = {}
+    for order in orders:
+        w = Window.partitionBy("actor").orderBy(*order)
+        marks = {}
+        for level, names in levels.items():
+            if level not in firsts and names == order[: len(names)]:
+                group = F.struct(F.lit(True).alias("any"), *names)
+                firsts[level] = "first_" + "_".join(level)
+                marks[firsts[level]] = F.col("actor").isNotNull() & ~F.lag(group).over(w).eqNullSafe(group)
+        marked = marked.withColumns(marks)
+    finest = marked.groupBy("owner", item_col, "year", "month").agg(
+        F.sum("n").alias("n"), *[F.count_if(c).alias(c) for c in firsts.values()]
+    )
+
+    def filled(column: str) -> Column:
+        """The column at levels that tell it apart."""
+        return F.when(F.array_contains("level.names", column), F.col(column)).alias(column)
+
+    each = F.array(
+        *[
+            F.struct(
+                F.lit(scope).alias("scope"),
+                F.lit(period).alias("period"),
+                F.array(*map(F.lit, names)).cast("array<string>").alias("names"),
+                F.col(firsts[scope, period]).alias("users"),
+            )
+            for (scope, period), names in levels.items()
+        ]
+    )
+    columns = ["owner", item_col, "year", "month"]
+    return (
+        finest.select("*", F.explode(each).alias("level"))
+        .select("level.scope", "level.period", *map(filled, columns), "n", "level.users")
+        .groupBy("scope", "period", *columns)
+        .agg(F.sum("n").alias("stars"), F.sum("users").alias("stargazers"))
     )

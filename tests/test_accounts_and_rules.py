@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starlens.operators import accounts as ac
-from starlens.operators import cooccurrence, models
+from starlens.operators import audience, cooccurrence, models
 from starlens.operators.activity import star_sessions
 from starlens.plans import accounts, growth, refresh
 from tests.oracle import normalise, spark_rows
@@ -197,3 +197,9 @@ def test_best_missing_items_over_several_groups_and_blocks(spark, items_per_grou
     similar = spark.createDataFrame([(a, b, w) for (a, b), w in weights.items()], "src string, dst string, weight double")
     got = cooccurrence.best_missing_items(pairs, similar, 4, users_per_block=7, items_per_group=items_per_group)
     assert sorted(map(tuple, got.select("user", "rank", "item", "score").collect())) == sorted(want)
+
+
+def test_totals_by_level_never_copy_the_rows_of_users(spark):
+    plan = audience.totals_by_level(_facts(spark))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Expand" not in plan
+    assert plan.index("Generate") < plan.index("Window")
