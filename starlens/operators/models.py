@@ -11,7 +11,7 @@ import math
 from fractions import Fraction
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starlens.operators.audience import audience_pairs, pairwise_overlap
@@ -82,6 +82,7 @@ def association_rules(
     Frequent sets come from Spark's parallel FP-growth. Only items that meet the
     support bound by themselves enter a user's basket, which loses no rule and
     keeps baskets short; users without such an item still count as users.
+    Baskets hold numbers, which are mined faster than names.
     """
     pairs = audience_pairs(facts, actor_col, item_col)
     users = pairs.select(actor_col).distinct().count()
@@ -93,15 +94,23 @@ def association_rules(
         .where(F.col("n") >= least)
         .select("frequent")
     )
+    # Few items can be that frequent. They are numbered in order of their names.
+    numbered = cut_lineage(frequent.select("frequent", F.row_number().over(Window.orderBy("frequent")).alias("number")))
     baskets = (
-        pairs.join(frequent, F.col(item_col) == F.col("frequent"), "left")
+        pairs.join(F.broadcast(numbered), F.col(item_col) == F.col("frequent"), "left")
         .groupBy(actor_col)
-        .agg(F.collect_set("frequent").alias("items"))
+        .agg(F.collect_set("number").alias("items"))
+        .select("items")
     )
     rules = FPGrowth(minSupport=(least - 0.5) / max(users, 1), minConfidence=min_confidence).fit(baskets).associationRules
-    return rules.select(
-        F.array_sort("antecedent").alias("antecedent"),
-        F.col("consequent")[0].alias("consequent"),
+    names = numbered.agg(F.sort_array(F.collect_list("frequent")).alias("names"))
+
+    def name(number: Column) -> Column:
+        return F.get("names", number - 1)
+
+    return rules.crossJoin(F.broadcast(names)).select(
+        F.transform(F.array_sort("antecedent"), name).alias("antecedent"),
+        name(F.col("consequent")[0]).alias("consequent"),
         F.round(F.col("support") * users).cast("bigint").alias("users"),
         "confidence",
         "lift",

@@ -203,3 +203,17 @@ def test_totals_by_level_never_copy_the_rows_of_users(spark):
     plan = audience.totals_by_level(_facts(spark))._jdf.queryExecution().optimizedPlan().toString()
     assert "Expand" not in plan
     assert plan.index("Generate") < plan.index("Window")
+
+
+def test_rules_are_mined_from_numbered_items(spark, monkeypatch):
+    mined = []
+
+    class Recorded(models.FPGrowth):
+        def fit(self, baskets):
+            mined.append(baskets.schema["items"].dataType.simpleString())
+            return super().fit(baskets)
+
+    monkeypatch.setattr(models, "FPGrowth", Recorded)
+    rules = models.association_rules(_facts(spark), 0.2, 0.5)
+    assert mined == ["array<int>"]
+    assert {r["consequent"] for r in rules.collect()} <= set("abcde")
