@@ -65,6 +65,16 @@ def test_lockstep_matches_brute_force(spark, few, min_repos):
         assert ("ring0", "ring0", 3, 2) in got
 
 
+def test_accounts_that_meet_once_are_not_paired(spark):
+    # Invented accounts: 60 star the first item together and later items alone; two of them stay together.
+    rows = [(0, f"u{u:02}", "r0") for u in range(60)]
+    rows += [(10_000 * k + 1000 * max(u, 1), f"u{u:02}", f"r{k}") for u in range(60) for k in (10, 20)]
+    accounts = lockstep._accounts(_facts(spark, rows).selectExpr("login actor", "starred_repo item", "unix_micros(starred_at) at"), 3_600_000_000, 3, 64)
+    names = {r.id: r.actor for r in accounts.collect()}
+    pairs = lockstep._candidates(accounts, 3, 64).collect()
+    assert {frozenset((names[a], names[b])) for a, b in pairs} == {frozenset(("u00", "u01"))}
+
+
 def test_lockstep_without_rows(spark):
     assert lockstep.lockstep_groups(_facts(spark, [])).collect() == []
 
