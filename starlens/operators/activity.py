@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from starlens.functions import valid_login
 
 MICROS = 1_000_000
+#: Rows that one task sorts and groups at a time, so that its memory does not grow with the table.
+TASK_ROWS = 250_000
 
 
 def star_sessions(
@@ -36,6 +38,11 @@ def star_sessions(
         F.col(item_col).alias("item"),
         F.unix_micros(time_col).alias("us"),
     ).withColumn("bucket", F.floor(F.col("us") / F.lit(bucket_seconds * MICROS)))
+    # Small tables are left to adaptive execution, which gives every core a share.
+    tasks = facts.count() // TASK_ROWS
+    large = tasks > facts.sparkSession.sparkContext.defaultParallelism
+    if large:
+        rows = rows.repartition(tasks, "login", "bucket")
 
     # Runs of rows within one bucket. At most bucket_seconds / gap_seconds of them fit into a bucket.
     wr = Window.partitionBy("login", "bucket").orderBy("us")
@@ -54,6 +61,8 @@ def star_sessions(
         F.count("item").alias("repos"),
     )
     # Runs that continue across a bucket border form one session. Only bounds and counts pass this window.
+    if large:
+        runs = runs.repartition(tasks, "login")
     wl = Window.partitionBy("login").orderBy("start_us")
     new = F.coalesce(F.col("start_us") - F.lag("end_us").over(wl) > gap, F.lit(True))
     runs = (

@@ -6,12 +6,13 @@ import datetime as dt
 import itertools
 import json
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from starlens.operators import accounts as ac
-from starlens.operators import audience, cooccurrence, models
+from starlens.operators import activity, audience, cooccurrence, models
 from starlens.operators.activity import star_sessions
 from starlens.plans import accounts, growth, refresh
 from tests.oracle import normalise, spark_rows
@@ -182,6 +183,17 @@ def test_sessions_across_midnights_count_an_item_once(spark):
     assert sorted(map(tuple, star_sessions(facts).collect())) == want
 
 
+def test_sessions_of_large_tables_take_more_tasks(spark, monkeypatch):
+    start = dt.datetime(2024, 1, 1)
+    rows = [(f"u{k % 7}", f"r{k % 5}", start + dt.timedelta(minutes=k * k % 9000)) for k in range(600)]
+    facts = spark.createDataFrame(rows, "login string, starred_repo string, starred_at timestamp")
+    want = sorted(map(tuple, star_sessions(facts).collect()))
+    monkeypatch.setattr(activity, "TASK_ROWS", 5)
+    sessions = star_sessions(facts)
+    assert "hashpartitioning(login, bucket, 120)" in re.sub(r"#\d+L?", "", sessions._jdf.queryExecution().toString())
+    assert sorted(map(tuple, sessions.collect())) == want
+
+
 @pytest.mark.parametrize("items_per_group", [3, 512])
 def test_best_missing_items_over_several_groups_and_blocks(spark, items_per_group):
     rng = random.Random(5)
