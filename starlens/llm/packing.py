@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starlens.llm.text import field_type, mixed, text_blocks, texts_of, utf8_blocks, word_codes, word_spans
+from starlens.llm.text import field_type, mixed, texts_of, utf8_blocks, word_codes, word_spans
 from starlens.llm.tokens import word_encoder
 
 DIMENSIONS = 3
@@ -136,16 +136,14 @@ def pack(
             )
 
         doc_type = None
-        for batch in batches:
-            doc_type = batch.column(0).type
-            rows = batch.column(1).to_pylist()
-            for i, j in text_blocks(rows, 1 << 22):
-                for doc, raw in zip(batch.column(0).slice(i, j - i), encoder.encode(rows[i:j])):
-                    ids = np.append(np.frombuffer(raw, encoder.dtype), encoder.dtype.type(end_id))
-                    held.append([doc, len(ids), 0, ids])
-                full = sum(len(x[3]) for x in held) // length
-                yield batch_of([length] * full)
-                first += full
+        for rows, _, _ in utf8_blocks(batches, size=1 << 22):
+            doc_type = rows.column(0).type
+            for doc, raw in zip(rows.column(0), encoder.encode(rows.column(1))):
+                ids = np.append(np.frombuffer(raw, encoder.dtype), encoder.dtype.type(end_id))
+                held.append([doc, len(ids), 0, ids])
+            full = sum(len(x[3]) for x in held) // length
+            yield batch_of([length] * full)
+            first += full
         rest = sum(len(x[3]) for x in held)
         if rest:
             yield batch_of([1 << k for k in range(rest.bit_length() - 1, -1, -1) if rest >> k & 1])

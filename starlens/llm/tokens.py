@@ -16,6 +16,8 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 #: Words remembered at a time, about 200 bytes each. As many older ones are kept while they are in use.
@@ -74,38 +76,48 @@ class WordEncoder:
             raw, cuts = ids.tobytes(), (np.flatnonzero(self._starts[sign][ids]) * self.dtype.itemsize).tolist()
             self._words.update(zip(words, map(raw.__getitem__, map(slice, cuts, [*cuts[1:], len(raw)])), strict=True))
 
-    def _learn(self, words: set[str]) -> None:
+    def _missing(self, words: list[str]) -> list[str]:
+        """The words that are not remembered; older ones in use are kept."""
+        new = [w for w in words if w not in self._words]
+        if self._older:
+            self._words.update([(w, self._older[w]) for w in new if w in self._older])
+            new = [w for w in new if w not in self._words]
+        return new
+
+    def _learn(self, words: list[str]) -> None:
         """Words that are empty or end in white space may merge with what follows; they get None."""
         known, marks = self._words, self._marks
-        marked = [w for w in words if w[-1:] in marks and w[-2:-1].isalnum()]
-        words.difference_update(marked)
-        words.update([w[:-1] for w in marked])
-        words.difference_update(known)
-        again = words.intersection(self._older)
-        known.update(zip(again, map(self._older.__getitem__, again)))
-        words -= again
-        known.update(dict.fromkeys(words))
-        new = [w for w in words if w and not w[-1].isspace()]
+        plain, marked = [], []
+        for w in self._missing(words):
+            (marked if w[-1:] in marks and w[-2:-1].isalnum() else plain).append(w)
+        known.update(dict.fromkeys(plain))
+        plain += self._missing(list(dict.fromkeys([w[:-1] for w in marked])))
+        new = [w for w in plain if w and not w[-1].isspace()]
         self._encode_words([w for w in new if w[0] != "\n"], " ")
         self._encode_words([w for w in new if w[0] == "\n"], "\n")
         known.update([(w, known[w[:-1]] + marks[w[-1]]) for w in marked])
 
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        """The ids of each text."""
+    def encode(self, texts: list[str] | pa.Array) -> Iterator[bytes]:
+        """The ids of each text. Python only sees the distinct words; Arrow finds them and joins their ids."""
         if len(self._words) > CACHE_WORDS:
             self._words, self._older = {}, self._words
+        kind = pa.large_string()
+        texts = texts.cast(kind) if isinstance(texts, pa.Array) else pa.array(texts, kind)
         # A line end begins a word. After a space it leaves an empty word between them.
-        split = [t.replace("\n", " \n").split(" ") for t in texts]
-        self._learn(set().union(*(words[1:] for words in split)).difference(self._words))
-        firsts = self._ids([words[0] for words in split])
-        known = self._words.__getitem__
-        for text, words, first in zip(texts, split, firsts):
-            try:
-                if words[0][-1:].isspace() or not words[0]:
-                    raise TypeError
-                yield first.tobytes() + b"".join(map(known, words[1:]))
-            except TypeError:  # white space next to white space
-                yield self._ids([text])[0].tobytes()
+        split = pc.split_pattern(pc.replace_substring(texts, "\n", " \n"), " ")
+        words = pc.list_element(split, 0).to_pylist()
+        others = pc.list_slice(split, 1)
+        coded = others.flatten().dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        self._learn(distinct)
+        ids = pa.array(list(map(self._words.__getitem__, distinct)), pa.large_binary()).take(coded.indices)
+        # A text with a word that got None is None as a whole.
+        joined = pc.binary_join(pa.ListArray.from_arrays(others.offsets, ids), pa.scalar(b"", ids.type)).to_pylist()
+        for text, word, first, rest in zip(texts, words, self._ids(words), joined, strict=True):
+            if rest is None or not word or word[-1].isspace():  # white space next to white space
+                yield self._ids([text.as_py()])[0].tobytes()
+            else:
+                yield first.tobytes() + rest
 
 
 @lru_cache(maxsize=1)

@@ -6,9 +6,11 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from starlens.llm import tokens
 from starlens.llm.packing import hilbert_keys, pack
 from starlens.llm.token_files import decode_ranks, encode_ranks, read_token_files, write_token_files
 from starlens.llm.tokens import WordEncoder, tokenizer_file
@@ -42,6 +44,16 @@ def test_words_encode_as_running_text(content, plain):
         assert got == [plain(t) for t in texts]
 
 
+def test_arrow_texts_encode_like_lists_with_few_words_remembered(content, plain, monkeypatch):
+    monkeypatch.setattr(tokens, "CACHE_WORDS", 8)
+    texts = [t or "" for t in TEXTS] + ["one, two", "one two.", "two\none", "one", "x one  two"]
+    encoder = WordEncoder(content)
+    whole = pa.array(texts)
+    for block in (whole, whole.slice(3, 9), pa.array(["", "alone"]), whole.slice(0, 0), whole):
+        got = [np.frombuffer(x, encoder.dtype).tolist() for x in encoder.encode(block)]
+        assert got == [plain(t) for t in block.to_pylist()]
+
+
 def test_rank_coding_round_trip():
     rng = np.random.default_rng(1)
     for n in (0, 1, 3, 4, 1000):
