Shuffle only runs near a bucket border again when finding sessions

Symptom: user_star_sessions wrote 8 times its input to shuffles, since every run of stars was shuffled again by login.
Evidence: On 2.2 million stars (0.05 GB), nearly all runs were sessions already; 413 MB were written and 500 MB read.
Fix: Runs out of reach of the next and the previous day are returned as they stand; only the others are joined by login. All parts of the plan read the same shuffled rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1179 -> 696 s, shuffle 4.77 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.35 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 243 -> 243 MB; at 6 GB of input CPU 4737 -> 3256 s, shuffle 30.17 -> 7.51 GB, spill 0.00 -> 0.00 GB, read 4.23 -> 2.12 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1008 -> 1034 s, shuffle 4.77 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.35 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 243 -> 243 MB.

@@ -32,12 +32,15 @@ def star_sessions(
     Returns (login, session_start, session_end, stars, repos). Rows of all
     items count, repeats included; ``repos`` counts distinct non-NULL items.
     """
-    gap = gap_seconds * MICROS
+    gap, length = gap_seconds * MICROS, bucket_seconds * MICROS
     rows = facts.where(valid_login(actor_col)).select(
         F.col(actor_col).alias("login"),
         F.col(item_col).alias("item"),
         F.unix_micros(time_col).alias("us"),
-    ).withColumn("bucket", F.floor(F.col("us") / F.lit(bucket_seconds * MICROS)))
+    )
+    # A bucket is named by its start. Rows without a time share one; with no NULL in this key, all
+    # parts of the plan below read the same shuffled rows.
+    rows = rows.withColumn("bucket", F.coalesce(F.col("us") - F.pmod("us", F.lit(length)), F.lit(-1)))
     # Small tables are left to adaptive execution, which gives every core a share.
     tasks = facts.count() // TASK_ROWS
     large = tasks > facts.sparkSession.sparkContext.defaultParallelism
@@ -45,51 +48,43 @@ def star_sessions(
         rows = rows.repartition(tasks, "login", "bucket")
 
     # Runs of rows within one bucket. At most bucket_seconds / gap_seconds of them fit into a bucket.
+    # Run 0 is within reach of the bucket's start; the rows after the last break are within reach of its end.
     wr = Window.partitionBy("login", "bucket").orderBy("us")
-    apart = F.coalesce(F.col("us") - F.lag("us").over(wr) > gap, F.lit(False))
+    whole = wr.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    before = F.col("us") - F.coalesce(F.lag("us").over(wr), "bucket")
+    after = F.coalesce(F.lead("us").over(wr), F.col("bucket") + length) - F.col("us")
     run = ["login", "bucket", "run"]
     items = (
-        rows.withColumn("apart", apart.cast("int"))
-        .withColumn("run", F.sum("apart").over(wr))
-        .groupBy(*run, "item")
+        rows.withColumns({"before": before, "after": after})
+        .withColumn("run", F.count(F.when(F.col("before") > gap, 1)).over(wr))
+        .withColumn("last_break", F.max(F.when(F.col("after") > gap, F.col("us"))).over(whole))
+        .withColumn("open", (F.col("run") == 0) | F.coalesce(F.col("us") > F.col("last_break"), F.lit(True)))
+        .groupBy(*run, "open", "item")
         .agg(F.min("us").alias("start_us"), F.max("us").alias("end_us"), F.count(F.lit(1)).alias("stars"))
     )
-    runs = items.groupBy(*run).agg(
-        F.min("start_us").alias("start_us"),
-        F.max("end_us").alias("end_us"),
-        F.sum("stars").alias("stars"),
-        F.count("item").alias("repos"),
-    )
-    # Runs that continue across a bucket border form one session. Only bounds and counts pass this window.
+    bounds = [F.min("start_us").alias("start_us"), F.max("end_us").alias("end_us")]
+    totals = [*bounds, F.sum("stars").alias("stars")]
+    # Most runs are out of reach of other buckets and are sessions as they stand.
+    closed = items.where(~F.col("open")).groupBy(*run).agg(*totals, F.count("item").alias("repos"))
+
+    # Open runs that continue across a bucket border form one session. Only their bounds pass this window.
+    opened = items.where("open")
+    runs = opened.groupBy(*run).agg(*bounds)
     if large:
         runs = runs.repartition(tasks, "login")
     wl = Window.partitionBy("login").orderBy("start_us")
     new = F.coalesce(F.col("start_us") - F.lag("end_us").over(wl) > gap, F.lit(True))
-    runs = (
-        runs.withColumn("new", new)
-        .withColumn("session", F.sum(F.col("new").cast("int")).over(wl))
-        .withColumn("continued", ~F.col("new") | ~F.lead("new", 1, True).over(wl))
-    )
-    # Their counts may hold an item twice, so the items of continued runs are counted again.
-    continued = items.join(runs.where("continued").select(*run, "session"), run)
-    continued = continued.groupBy("login", "session").agg(F.count_distinct("item").alias("across"))
-    sessions = (
-        runs.groupBy("login", "session")
-        .agg(
-            F.min("start_us").alias("start_us"),
-            F.max("end_us").alias("end_us"),
-            F.sum("stars").alias("stars"),
-            F.max("repos").alias("repos"),
-        )
-        .join(continued, ["login", "session"], "left")
-        .withColumn("repos", F.coalesce("across", "repos").cast("int"))
-    )
+    runs = runs.withColumn("new", new).select(*run, F.sum(F.col("new").cast("int")).over(wl).alias("session"))
+    # An item in several runs of a session counts once.
+    joined = opened.join(runs, run).groupBy("login", "session", "item").agg(*totals)
+    joined = joined.groupBy("login", "session").agg(*totals, F.count("item").alias("repos"))
+    sessions = closed.drop("bucket", "run").unionByName(joined.drop("session"))
     return sessions.select(
         F.col("login").alias(actor_col),
         F.timestamp_micros("start_us").alias("session_start"),
         F.timestamp_micros("end_us").alias("session_end"),
         "stars",
-        "repos",
+        F.col("repos").cast("int").alias("repos"),
     )
 
 

@@ -183,6 +183,28 @@ def test_sessions_across_midnights_count_an_item_once(spark):
     assert sorted(map(tuple, star_sessions(facts).collect())) == want
 
 
+def test_sessions_of_rows_without_time_or_item(spark):
+    at = dt.datetime(2024, 1, 1, 23, 50)
+    later = at + dt.timedelta(minutes=20)
+    rows = [("a", "r", None), ("a", "s", None), ("a", None, None), ("a", None, at), ("a", "r", at), ("a", "r", at), ("a", "r", later),
+            ("b", None, later), (None, "r", at), ("", "r", at)]
+    facts = spark.createDataFrame(rows, "login string, starred_repo string, starred_at timestamp")
+    assert sorted(map(tuple, star_sessions(facts).collect()), key=str) == [
+        ("a", None, None, 3, 2),
+        ("a", at, later, 4, 1),
+        ("b", later, later, 1, 0),
+    ]
+
+
+def test_sessions_shuffle_the_rows_once(spark):
+    start = dt.datetime(2024, 1, 1)
+    rows = [(f"u{k % 50}", f"r{k % 7}", start + dt.timedelta(minutes=97 * k)) for k in range(2000)]
+    sessions = star_sessions(spark.createDataFrame(rows, "login string, starred_repo string, starred_at timestamp"))
+    assert len(sessions.collect()) == len(rows)
+    plan = sessions._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert plan.count("Scan ExistingRDD") == 1
+
+
 def test_sessions_of_large_tables_take_more_tasks(spark, monkeypatch):
     start = dt.datetime(2024, 1, 1)
     rows = [(f"u{k % 7}", f"r{k % 5}", start + dt.timedelta(minutes=k * k % 9000)) for k in range(600)]
