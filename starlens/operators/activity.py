Shuffle stars once when looking for rapid starring

Symptom: rapid_starring_users wrote 10 times its input to shuffles and read it again.
Evidence: On 2.2 million stars (0.05 GB), each row was shuffled in two copies and then as up to five events, 495 MB in all, although few users have five stars within ten minutes.
Fix: Rows are shuffled once, by user and four hours; only those at the start of four hours go to two places. Events are made after that, and only where enough rows lie within one window.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1056 -> 424 s, shuffle 5.10 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.35 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 604 -> 272 MB; at 6 GB of input CPU 4111 -> 1202 s, shuffle 29.08 -> 6.18 GB, spill 6.43 -> 0.00 GB, read 4.14 -> 2.12 GB, longest task 56 -> 18 s, peak JVM execution memory of a task 1107 -> 272 MB; with hot keys, at 1 GB of input CPU 670 -> 408 s, shuffle 5.10 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.35 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 604 -> 272 MB.

@@ -17,6 +17,8 @@ from starlens.functions import valid_login
 MICROS = 1_000_000
 #: Rows that one task sorts and groups at a time, so that its memory does not grow with the table.
 TASK_ROWS = 250_000
+#: Windows of :func:`rapid_starring` that follow each other in a bucket. One row in so many is shuffled twice.
+BUCKET_WINDOWS = 24
 
 
 def star_sessions(
@@ -101,83 +103,59 @@ def rapid_starring(
     t ranges over the user's own times. Returns (login, window_start, repos)
     for the earliest such t.
 
-    Times fall into buckets one window long, so a window starting at t in
-    bucket b ends in bucket b + 1. An item has a row in [t, t + w] exactly when
-    its last row in bucket b is at or after t, or its first row in bucket b + 1
-    is at or before t + w. Each (user, item, bucket) therefore reduces to at
-    most two intervals of window starts, pre-aggregated before any shuffle.
-    A running sum of +1/-1 interval events, evaluated at the user's distinct
-    times in the bucket, gives every window's distinct count with one sort
-    per (user, bucket): no frame is re-aggregated per row, however many rows
-    a burst holds.
+    Rows are shuffled once, by user and bucket of ``BUCKET_WINDOWS`` windows. A
+    window may end in the next bucket, so the rows at a bucket's start also go to
+    the one before. Most buckets hold too few rows near each other and are left out.
+
+    In the others, a row counts its item for the windows that hold the row but no
+    earlier row of the item. These windows start in one interval of times. A
+    running sum of +1/-1 interval events, evaluated at the user's times, gives
+    every window's distinct count with one sort per (user, bucket): no frame is
+    re-aggregated per row, however many rows a burst holds.
     """
     span = window_seconds * MICROS
+    length = BUCKET_WINDOWS * span
     rows = facts.where(valid_login(actor_col) & F.col(time_col).isNotNull()).select(
         F.col(actor_col).alias("login"),
         F.col(item_col).alias("item"),
         F.unix_micros(time_col).alias("us"),
     )
-    bucket = F.floor(F.col("us") / F.lit(span))
+    offset = F.pmod("us", F.lit(length))
+    start = F.col("us") - offset
+    buckets = F.when(offset < span, F.array(start, start - length)).otherwise(F.array(start))
+    rows = rows.withColumn("bucket", F.explode(buckets))
+
+    by_time = Window.partitionBy("login", "bucket").orderBy("us")
+    whole = by_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    rows = (
+        rows.withColumn("crowded", F.lead("us", min_repos - 1).over(by_time) - F.col("us") <= span)
+        .withColumn("crowded", F.max("crowded").over(whole))
+        .where("crowded")
+    )
 
-    # Per (user, item, bucket): the last time (for windows starting in this
-    # bucket) and the first time of the next bucket (for windows starting in
-    # this one and ending in the next). Each row feeds both sides of one
-    # partial aggregate, so only one row per key and task is shuffled.
-    sides = rows.where(F.col("item").isNotNull()).select(
+    previous = F.lag("us").over(Window.partitionBy("login", "bucket", "item").orderBy("us"))
+    rows = rows.withColumn("previous", previous)
+    # A row repeated at the same time counts for no window of its own.
+    counts = (F.col("item").isNotNull() & F.coalesce(F.col("previous") < F.col("us"), F.lit(True))).cast("int")
+    earliest = F.greatest(F.col("us") - span, F.col("previous") + 1)
+    events = rows.select(
         "login",
-        "item",
-        F.explode(
+        "bucket",
+        F.inline(
             F.array(
-                F.struct(bucket.alias("bucket"), F.col("us").alias("last_us"), F.lit(None).cast("long").alias("next_first_us")),
-                F.struct((bucket - 1).alias("bucket"), F.lit(None).cast("long").alias("last_us"), F.col("us").alias("next_first_us")),
+                F.struct(earliest.alias("us"), counts.alias("delta"), F.lit(False).alias("is_start")),
+                F.struct((F.col("us") + 1).alias("us"), (-counts).alias("delta"), F.lit(False).alias("is_start")),
+                F.struct("us", F.lit(0).alias("delta"), (F.col("us") < F.col("bucket") + length).alias("is_start")),
             )
-        ).alias("s"),
-    ).select("login", "item", "s.bucket", "s.last_us", "s.next_first_us")
-    reps = sides.groupBy("login", "item", "bucket").agg(
-        F.max("last_us").alias("last_us"), F.min("next_first_us").alias("next_first_us")
-    )
-
-    # Window starts t (integer micros in [lo, hi]) at which the item counts:
-    # t <= last_us, or t >= next_first_us - span; merged when they meet.
-    lo = F.col("bucket") * F.lit(span)
-    hi = lo + F.lit(span - 1)
-    early_end = F.col("last_us")
-    late_start = F.col("next_first_us") - F.lit(span)
-    merged = early_end.isNotNull() & late_start.isNotNull() & (late_start <= early_end + 1)
-    interval = "struct<s:bigint,e:bigint>"
-    intervals = F.when(merged, F.array(F.struct(lo.alias("s"), hi.alias("e")))).otherwise(
-        F.concat(
-            F.when(early_end.isNotNull(), F.array(F.struct(lo.alias("s"), early_end.alias("e")))).otherwise(
-                F.array().cast(f"array<{interval}>")
-            ),
-            F.when(late_start.isNotNull(), F.array(F.struct(late_start.alias("s"), hi.alias("e")))).otherwise(
-                F.array().cast(f"array<{interval}>")
-            ),
-        )
-    )
-    events = (
-        reps.select("login", "bucket", F.explode(intervals).alias("iv"))
-        .select(
-            "login",
-            "bucket",
-            F.explode(
-                F.array(
-                    F.struct(F.col("iv.s").alias("us"), F.lit(1).alias("delta")),
-                    F.struct((F.col("iv.e") + 1).alias("us"), F.lit(-1).alias("delta")),
-                )
-            ).alias("ev"),
-        )
-        .select("login", "bucket", "ev.us", "ev.delta", F.lit(False).alias("is_start"))
+        ),
     )
-    # Repeated start times get the same count, so they need no deduplication.
-    starts = rows.select("login", bucket.alias("bucket"), "us", F.lit(0).alias("delta"), F.lit(True).alias("is_start"))
     # Events at an instant apply before a window starting at that instant is counted.
     w = (
         Window.partitionBy("login", "bucket")
         .orderBy("us", "is_start")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    counted = events.unionByName(starts).withColumn("repos", F.sum("delta").over(w))
+    counted = events.withColumn("repos", F.sum("delta").over(w))
     hits = counted.where(F.col("is_start") & (F.col("repos") >= min_repos))
     first = hits.groupBy("login").agg(F.min_by(F.struct("us", "repos"), "us").alias("h"))
     return first.select(

@@ -216,6 +216,16 @@ def test_sessions_of_large_tables_take_more_tasks(spark, monkeypatch):
     assert sorted(map(tuple, sessions.collect())) == want
 
 
+def test_rapid_starring_shuffles_the_rows_once(spark):
+    start = dt.datetime(2024, 1, 1, 3, 50)
+    rows = [("bot", f"r{k // 2}", start + dt.timedelta(minutes=k)) for k in range(60)] + [("bot", None, start), ("bot", "r9", None)]
+    rows += [("fast", f"r{k}", start + dt.timedelta(minutes=2.5 * k)) for k in range(5)]
+    users = activity.rapid_starring(spark.createDataFrame(rows, "login string, starred_repo string, starred_at timestamp"))
+    assert sorted(map(tuple, users.collect())) == [("bot", start, 6), ("fast", start, 5)]
+    plan = users._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert plan.count("Scan ExistingRDD") == 1
+
+
 @pytest.mark.parametrize("items_per_group", [3, 512])
 def test_best_missing_items_over_several_groups_and_blocks(spark, items_per_group):
     rng = random.Random(5)
