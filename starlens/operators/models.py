@@ -82,7 +82,8 @@ def association_rules(
     Frequent sets come from Spark's parallel FP-growth. Only items that meet the
     support bound by themselves enter a user's basket, which loses no rule and
     keeps baskets short; users without such an item still count as users.
-    Baskets hold numbers, which are mined faster than names.
+    Baskets hold numbers, which are mined faster than names. Mining reads the
+    baskets several times and the rules read the frequent sets twice, so both are computed once and kept.
     """
     pairs = audience_pairs(facts, actor_col, item_col)
     users = pairs.select(actor_col).distinct().count()
@@ -96,13 +97,23 @@ def association_rules(
     )
     # Few items can be that frequent. They are numbered in order of their names.
     numbered = cut_lineage(frequent.select("frequent", F.row_number().over(Window.orderBy("frequent")).alias("number")))
-    baskets = (
+    baskets = cut_lineage(
         pairs.join(F.broadcast(numbered), F.col(item_col) == F.col("frequent"), "left")
         .groupBy(actor_col)
         .agg(F.collect_set("number").alias("items"))
         .select("items")
     )
-    rules = FPGrowth(minSupport=(least - 0.5) / max(users, 1), minConfidence=min_confidence).fit(baskets).associationRules
+    # A rule only holds items that form frequent pairs. Pairs are counted much faster than larger sets are mined.
+    firsts = baskets.select("items", F.explode("items").alias("a"))
+    couples = firsts.select("a", F.explode(F.filter("items", lambda b: b > F.col("a"))).alias("b"))
+    couples = couples.groupBy("a", "b").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least)
+    paired = cut_lineage(couples.select(F.explode(F.array("a", "b")).alias("number")).agg(F.collect_set("number").alias("paired")))
+    baskets = baskets.crossJoin(F.broadcast(paired)).select(F.array_intersect("items", "paired").alias("items"))
+    model = FPGrowth(minSupport=(least - 0.5) / max(users, 1), minConfidence=min_confidence).fit(baskets)
+    sets = model.freqItemsets.persist()
+    sets.count()
+    rules = cut_lineage(model.associationRules)
+    sets.unpersist()
     names = numbered.agg(F.sort_array(F.collect_list("frequent")).alias("names"))
 
     def name(number: Column) -> Column:

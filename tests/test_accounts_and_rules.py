@@ -261,3 +261,28 @@ def test_rules_are_mined_from_numbered_items(spark, monkeypatch):
     rules = models.association_rules(_facts(spark), 0.2, 0.5)
     assert mined == ["array<int>"]
     assert {r["consequent"] for r in rules.collect()} <= set("abcde")
+
+
+def test_rules_compute_baskets_and_frequent_sets_once(spark, monkeypatch):
+    plans, mined = [], []
+
+    class Recorded(models.FPGrowth):
+        def fit(self, baskets):
+            plans.append(baskets._jdf.queryExecution().executedPlan().toString())
+            mined.extend(len(r["items"]) for r in baskets.collect())
+            return super().fit(baskets)
+
+    monkeypatch.setattr(models, "FPGrowth", Recorded)
+    kept = spark.sparkContext._jsc.getPersistentRDDs().size()
+    rules = models.association_rules(_facts(spark), 0.2, 0.5)
+    assert "Exchange hashpartitioning" not in plans[0]
+    # "e" is frequent, but forms no frequent pair. Its users still count.
+    assert sorted(mined) == sorted(len(set(b) - {"e"}) for b in BASKETS.values())
+    assert "aggregateByKey" not in rules._jdf.queryExecution().toRdd().toDebugString()
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == kept
+
+
+def test_rules_without_rows_or_frequent_pairs(spark):
+    schema = "login string, starred_repo string"
+    for rows in ([], [("u1", None), (None, "a")], [("u1", "a"), ("u2", "b")]):
+        assert models.association_rules(spark.createDataFrame(rows, schema), 0.05, 0.5).collect() == []
